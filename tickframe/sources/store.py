@@ -69,7 +69,8 @@ def replace_slices(spark: SparkSession, path: str, new_rows: DataFrame,
         return
     new_rows = new_rows.select(*table.columns)
     hit = table.join(slice_keys.distinct(), keys, "left_semi")
-    touched_parts = hit.select(*partition_by).unionByName(new_rows.select(*partition_by)).distinct()
+    touched_parts = stage(hit.select(*partition_by)
+                          .unionByName(new_rows.select(*partition_by)).distinct())
     survivors = table.join(touched_parts, list(partition_by), "left_semi") \
         .join(slice_keys.distinct(), keys, "left_anti")
     content = stage(survivors.unionByName(new_rows))
