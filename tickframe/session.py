@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Daily tables have many small date partitions; list them on the driver
+        # instead of launching one listing task per folder.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

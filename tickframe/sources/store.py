@@ -39,13 +39,25 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _by_partition(df: DataFrame, partition_by) -> DataFrame:
+    """One writer task per table partition, so each partition gets one file.
+
+    The explicit task count keeps adaptive execution from folding a small
+    write into a single task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *partition_by)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Replace exactly the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    (_by_partition(df, partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def append(df: DataFrame, path: str, partition_by=()) -> None:
+    if partition_by:
+        df = _by_partition(df, partition_by)
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -83,3 +95,23 @@ def replace_slices(spark: SparkSession, path: str, new_rows: DataFrame,
     for row in emptied.toLocalIterator():
         part = "/".join(f"{c}={row[c]}" for c in partition_by)
         empty.write.mode("overwrite").parquet(f"{path}/{part}")
+
+
+def merge_latest(spark: SparkSession, path: str, rows: DataFrame, keys, order_cols,
+                 partition_by) -> None:
+    """Merge rows into a table that keeps, per key, the row with the largest ``order_cols``.
+
+    The table stores the order columns alongside the payload, so late or
+    replayed rows resolve the same way whatever their arrival order: only the
+    partitions the rows touch are reduced again and overwritten.
+    """
+    from tickframe.sources.candles import latest_versions
+
+    cols = list(rows.columns)
+    table = read_table(spark, path)
+    if table is not None:
+        parts = rows.select(*partition_by).distinct()
+        rows = table.join(parts, list(partition_by), "left_semi").select(*cols).unionByName(rows)
+    payload = [c for c in cols if c not in keys]
+    merged = latest_versions(rows, list(keys), list(order_cols), payload).select(*cols)
+    overwrite_partitions(stage(merged), path, partition_by)
