@@ -16,6 +16,9 @@ from tickframe.sources.schemas import CANDLE_COLUMNS
 
 DENY_MARKETS = ["KRW-NFT"]
 VERSION_COLUMNS = ["fetched_at", "ts"]
+# Versions tied on fetch and trade time are ordered by their values (NULL lowest),
+# so the winner never depends on arrival order.
+TIE_BREAK = ["close", "volume", "high", "low", "open", "acc_trade_sum"]
 KST_TEXT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
@@ -59,7 +62,7 @@ def latest_versions(rows: DataFrame, keys, order_cols, payload_cols) -> DataFram
 def current_candles(versions: DataFrame, keep_versions: bool = False) -> DataFrame:
     """One current row per (market, reg_date) from candle versions."""
     payload = [c for c in CANDLE_COLUMNS if c not in ("reg_date", "market")] + VERSION_COLUMNS
-    out = latest_versions(versions, ["market", "reg_date"], VERSION_COLUMNS, payload)
+    out = latest_versions(versions, ["market", "reg_date"], VERSION_COLUMNS + TIE_BREAK, payload)
     cols = CANDLE_COLUMNS + (VERSION_COLUMNS if keep_versions else [])
     return out.select(*cols)
 
@@ -98,11 +101,13 @@ def latest_landed_versions(feed: DataFrame) -> DataFrame:
     """Per landed (market, candle_date_time_kst) text key: the newest version and its count.
 
     Newest means the latest fetch, then the later last-trade time, then the
-    larger close (NULL lowest).  All columns of the winning row are returned.
+    larger close (NULL lowest), then the other values.  All columns of the
+    winning row are returned.
     """
     cols = ["opening_price", "high_price", "low_price", "trade_price",
             "candle_acc_trade_volume", "candle_acc_trade_price", "timestamp", "fetched_at"]
-    order = F.struct("fetched_at", "timestamp", "trade_price")
+    order = F.struct("fetched_at", "timestamp", "trade_price", "candle_acc_trade_volume",
+                     "high_price", "low_price", "opening_price", "candle_acc_trade_price")
     return feed.groupBy("market", "candle_date_time_kst").agg(
         F.max_by(F.struct(*cols), order).alias("_w"),
         F.count(F.lit(1)).alias("n_versions"),

@@ -34,5 +34,7 @@ def load_market_caps(listings: DataFrame, currency: str = "USD") -> DataFrame:
         "fetched_at",
     )
     payload = [c for c in MARKET_CAP_COLUMNS if c not in ("reg_date", "id")]
-    return latest_versions(rows, ["reg_date", "id"], ["fetched_at"], payload) \
+    order = ["fetched_at", "market_cap", "symbol", "last_updated", "total_supply",
+             "circulating_supply", "platform"]
+    return latest_versions(rows, ["reg_date", "id"], order, payload) \
         .select(*MARKET_CAP_COLUMNS)

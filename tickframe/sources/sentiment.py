@@ -19,7 +19,8 @@ SENTIMENT_COLUMNS = ["reg_date", "value", "value_classification", "created_at"]
 def _one_per_date(rows: DataFrame) -> DataFrame:
     rows = rows.where(F.col("created_at").isNotNull()) \
         .withColumn("reg_date", F.to_date("created_at"))
-    return latest_versions(rows, ["reg_date"], ["fetched_at", "created_at", "value"],
+    order = ["fetched_at", "created_at", "value", "value_classification"]
+    return latest_versions(rows, ["reg_date"], order,
                            ["value", "value_classification", "created_at"]) \
         .select(*SENTIMENT_COLUMNS)
 
