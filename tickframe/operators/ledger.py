@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from tickframe.functions.coerce import VOLUME
 
 GROUP = ["account_id", "market"]
-EXACT = "decimal(38,8)"
+# Running sums stay at 8 decimals: summing widens a decimal to 38 digits, and a
+# difference of two 38-digit decimals would lose scale, so sums are pinned here.
+EXACT = "decimal(32,8)"
 
 
 def _block(ts, block_hours: int):
@@ -50,24 +52,25 @@ def fifo_open_lots(trades: DataFrame, block_hours: int = 24) -> DataFrame:
     inst = ledger_instants(trades, block_hours)
     wb = Window.partitionBy(*GROUP, "block").orderBy("created_at") \
         .rowsBetween(Window.unboundedPreceding, 0)
-    inst = inst.withColumns({"bl": F.sum("b").over(wb), "sl": F.sum("s").over(wb)})
+    inst = inst.withColumns({"bl": F.sum("b").over(wb).cast(EXACT),
+                             "sl": F.sum("s").over(wb).cast(EXACT)})
     blocks = inst.groupBy(*GROUP, "block").agg(
-        F.sum("b").alias("bt"), F.sum("s").alias("st"),
-        F.max(F.col("sl") - F.col("bl") + F.col("b")).alias("peak"))
+        F.sum("b").cast(EXACT).alias("bt"), F.sum("s").cast(EXACT).alias("st"),
+        F.max(F.col("sl") - F.col("bl") + F.col("b")).cast(EXACT).alias("peak"))
     before = Window.partitionBy(*GROUP).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*GROUP)
     zero = F.lit(0).cast(EXACT)
     blocks = blocks.withColumns({
-        "off_b": F.coalesce(F.sum("bt").over(before), zero),
-        "off_s": F.coalesce(F.sum("st").over(before), zero),
+        "off_b": F.coalesce(F.sum("bt").over(before).cast(EXACT), zero),
+        "off_s": F.coalesce(F.sum("st").over(before).cast(EXACT), zero),
     })
     blocks = blocks.withColumns({
         "forgotten": F.greatest(zero, F.max(F.col("off_s") - F.col("off_b") + F.col("peak"))
-                                .over(whole)),
-        "sells": F.sum("st").over(whole),
+                                .over(whole).cast(EXACT)),
+        "sells": F.sum("st").over(whole).cast(EXACT),
     }).select(*GROUP, "block", "off_b", (F.col("sells") - F.col("forgotten")).alias("consumed"))
     lots = inst.where(F.col("b") > 0).join(blocks, [*GROUP, "block"])
-    cum = F.col("off_b") + F.col("bl")
+    cum = (F.col("off_b") + F.col("bl")).cast(EXACT)
     remaining = F.least(F.col("b"), cum - F.col("consumed"))
     return lots.where(cum > F.col("consumed")).select(
         *GROUP, "created_at", remaining.cast(VOLUME).alias("remaining"))

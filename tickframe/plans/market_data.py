@@ -51,7 +51,8 @@ def daily_candle_load(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     rows = stage(cdl.daily_rows(inp.candles(), as_of).withColumn("update_dt", run_stamp()))
     replace_slices(spark, path, rows, rows.select("market", "reg_date"), ["reg_date"])
     stored = cdl.candles_from_store(spark, path)
-    return stored.join(rows.select("market", "reg_date"), ["market", "reg_date"], "left_semi")
+    return stored.join(rows.select("market", "reg_date"), ["market", "reg_date"], "left_semi") \
+        .select(*CANDLE_COLUMNS)
 
 
 def history_backfill(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -65,7 +66,8 @@ def history_backfill(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     rows = stage(cdl.backfill_rows(inp.candles(), as_of).withColumn("update_dt", run_stamp()))
     replace_slices(spark, path, rows, rows.select("market").distinct(), ["reg_date"])
     stored = cdl.candles_from_store(spark, path)
-    return stored.join(rows.select("market").distinct(), "market", "left_semi")
+    return stored.join(rows.select("market").distinct(), "market", "left_semi") \
+        .select(*CANDLE_COLUMNS)
 
 
 def latest_price(spark: SparkSession, root: str) -> DataFrame:
