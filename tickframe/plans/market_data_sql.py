@@ -144,7 +144,8 @@ SELECT * FROM trades"""
 _ACCEPTED = """accepted AS (
   SELECT response.uuid AS uuid, CASE side WHEN 'bid' THEN 'buy' WHEN 'ask' THEN 'sell' END AS type,
          market, account_id, detail AS data
-  FROM order_results WHERE response.error IS NULL AND response.uuid IS NOT NULL
+  FROM order_results
+  WHERE (CASE WHEN response.error IS NULL THEN response.uuid END) IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY response.uuid ORDER BY attempt_id) = 1)"""
 
 ORDER_JOURNAL_LOAD_SQL = f"""WITH {_ACCEPTED}
