@@ -187,11 +187,13 @@ def sentiment_coverage(spark: SparkSession, root: str) -> DataFrame:
 # -- venue premium -------------------------------------------------------------
 
 def venue_premium_load(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly premium replaced by (reg_date, reg_hour); alert snapshots are written alongside."""
+    """Hourly premium replaced by (reg_date, reg_hour) slices; alert snapshots written alongside."""
     snaps = qt.snapshot_premium(Inputs(spark, root).feed("pair_quote_feed"))
-    hourly = qt.hourly_premium(snaps).withColumn("update_dt", run_stamp())
+    hourly = stage(qt.hourly_premium(snaps).withColumn("update_dt", run_stamp()))
     path, alerts = run_dir(spark, "venue-premium"), run_dir(spark, "premium-alerts")
-    overwrite_partitions(hourly, path, ["reg_date", "reg_hour"])
+    # Hour slices are replaced inside day partitions: a one-row-per-hour table
+    # split into hour folders would be all small files.
+    replace_slices(spark, path, hourly, hourly.select("reg_date", "reg_hour"), ["reg_date"])
     overwrite_partitions(qt.premium_alerts(snaps).withColumn("reg_date", local_date("observed_at")),
                          alerts, ["reg_date"])
     return spark.read.parquet(path).select(*qt.PREMIUM_COLUMNS)

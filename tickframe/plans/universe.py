@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from tickframe.plans.inputs import AS_OF, Inputs
 UNIVERSE_COLUMNS = ["reg_date", "market", "symbol", "open", "high", "low", "close", "volume"]
 
 
-def universe_rows(inp: Inputs, as_of=AS_OF, train_size: int = 730) -> DataFrame:
-    return uni.tradable_universe(inp.candles(), inp.market_caps(), as_of, train_size)
+def universe_rows(inp: Inputs, as_of=AS_OF, train_size: int = 730, horizon: int = 7) -> DataFrame:
+    """Universe candles; only the scan span and D's cap snapshot are read."""
+    d = dt.date.fromisoformat(str(as_of))
+    candles = inp.candles(d - dt.timedelta(days=train_size + 1), d + dt.timedelta(days=horizon))
+    return uni.tradable_universe(candles, inp.market_caps(d), as_of, train_size)
 
 
 def tradable_universe(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -42,13 +47,13 @@ def signal_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 def cap_outliers(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Eligible listings on D outside the exact 0.5% / 99.5% cap quantiles."""
-    return uni.cap_outliers(Inputs(spark, root).market_caps(), as_of)
+    return uni.cap_outliers(Inputs(spark, root).market_caps(as_of), as_of)
 
 
 def outlier_anti_join(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Training candles of the universe with outlier symbols removed."""
     inp = Inputs(spark, root)
-    caps = inp.market_caps()
+    caps = inp.market_caps(as_of)
     rows = uni.drop_outlier_symbols(universe_rows(inp, as_of), uni.cap_outliers(caps, as_of), as_of)
     return rows.select("reg_date", "market", "symbol", "close")
 

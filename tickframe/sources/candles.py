@@ -68,8 +68,14 @@ def current_candles(versions: DataFrame, keep_versions: bool = False) -> DataFra
 
 
 def load_candles(feed: DataFrame) -> DataFrame:
-    """The candles table content for a landed feed: one row per market and Seoul date."""
-    return current_candles(candle_versions(feed))
+    """The candles table content for a landed feed: one row per market and Seoul date.
+
+    Versions are clustered by market before the newest one is picked, so the
+    per-series windows that follow reuse this single exchange and its sort
+    order instead of shuffling again.  A market holds at most one row per day
+    (plus its few landed versions), so the clustering cannot build a hot task.
+    """
+    return current_candles(candle_versions(feed).repartition("market"))
 
 
 def merge_candle_batch(spark, path: str, feed: DataFrame) -> None:
