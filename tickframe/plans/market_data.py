@@ -254,3 +254,8 @@ def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
 def market_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per market listed on the exchange, from its newest snapshot."""
     return catalog(Inputs(spark, root).feed("exchange_markets"))
+
+
+def pair_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Every venue quote of every snapshot as a row, in payload order."""
+    return qt.pair_quotes(Inputs(spark, root).feed("pair_quote_feed"))

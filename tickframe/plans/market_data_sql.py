@@ -178,3 +178,11 @@ MARKET_CATALOG_SQL = """WITH r AS (
 SELECT market, korean_name, english_name, market_warning, first_seen, last_seen,
        last_seen = (SELECT max(fetched_at) FROM exchange_markets) AS listed
 FROM r"""
+
+PAIR_QUOTES_SQL = """WITH q AS (
+  SELECT snapshot_id, fetched_at, CAST(generate_subscripts(market_pairs, 1) - 1 AS INTEGER) AS pos,
+         unnest(market_pairs) AS e
+  FROM pair_quote_feed)
+SELECT snapshot_id, fetched_at, pos, e.exchange_name AS venue, e.market_pair AS pair,
+       e.price AS price, e.volume_usd AS volume_usd
+FROM q"""

@@ -65,3 +65,16 @@ def daily_premium_summary(hourly: DataFrame, threshold: float = ALERT_PERCENT) -
         F.avg("diff_per").alias("avg_diff"),
         F.count_if(F.abs("diff_per") >= threshold).alias("n_alert_hours"),
     )
+
+
+def pair_quotes(quotes: DataFrame) -> DataFrame:
+    """One row per venue quote of each snapshot, keeping its position in the payload.
+
+    ``pos`` (0-based) preserves payload order, which decides the first match
+    when a venue lists the same pair twice.
+    """
+    return quotes.select("snapshot_id", "fetched_at",
+                         F.posexplode("market_pairs").alias("pos", "q")).select(
+        "snapshot_id", "fetched_at", "pos",
+        F.col("q.exchange_name").alias("venue"), F.col("q.market_pair").alias("pair"),
+        F.col("q.price").alias("price"), F.col("q.volume_usd").alias("volume_usd"))

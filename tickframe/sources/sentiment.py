@@ -39,3 +39,18 @@ def load_sentiment_history(feed: DataFrame) -> DataFrame:
         "value", "value_classification", "fetched_at",
         epoch_seconds_to_local("timestamp").alias("created_at"))
     return _one_per_date(rows)
+
+
+def sentiment_levels(sentiment: DataFrame, first=None, last=None) -> DataFrame:
+    """Sentiment of dates first .. last (inclusive) with its numeric level.
+
+    Levels follow the exact class names; odd casing or an unknown class
+    gives a NULL level.
+    """
+    from tickframe.functions.coerce import sentiment_level
+    out = sentiment
+    if first is not None:
+        out = out.where(F.col("reg_date") >= F.lit(first).cast("date"))
+    if last is not None:
+        out = out.where(F.col("reg_date") <= F.lit(last).cast("date"))
+    return out.withColumn("level", sentiment_level("value_classification"))
