@@ -66,7 +66,7 @@ def assert_same(sdf, con, sql: str, keys=None, rel: float = 1e-9):
     """Spark rows of ``sdf`` equal DuckDB rows of ``sql`` (same columns, any order)."""
     cols = list(sdf.columns)
     got = sdf.toPandas()
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     missing = [c for c in cols if c not in table.column_names]
     assert missing == [], f"missing columns {missing} in {table.column_names}"
     keys = keys or cols
