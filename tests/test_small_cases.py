@@ -84,11 +84,13 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_indicator_plan_is_one_exchange_without_python(spark, capsys):
+def test_indicator_plan_dedupes_before_shuffle_without_python(spark, capsys):
     from tests.conftest import data_dir
     from tickframe.plans.indicators import indicator_panel
     plan = _plan(indicator_panel(spark, data_dir("sf0.001")), capsys)
-    assert plan.count("Exchange (") == 1
+    # one exchange after the partial newest-version aggregate, one for all window layers
+    assert plan.count("Exchange (") == 2
+    assert "partial_max_by" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 

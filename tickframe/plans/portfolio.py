@@ -62,7 +62,7 @@ def expiry_plan(spark: SparkSession, root: str, as_of=AS_OF, expire_range: int =
     """Sell the unexpired remainder of positions holding lots older than the expiry range."""
     inp = Inputs(spark, root)
     expired = lg.expired_volume(lg.fifo_open_lots(inp.trades()), as_of, expire_range)
-    plan = od.expiry_plan(expired, inp.accounts())
+    plan = stage(od.expiry_plan(expired, inp.accounts()))
     overwrite_partitions(plan.withColumn("update_dt", run_stamp()).withColumn("phase", F.lit("expiry")),
                          run_dir(spark, "order-plan"), ["phase"])
     return plan

@@ -70,12 +70,12 @@ def current_candles(versions: DataFrame, keep_versions: bool = False) -> DataFra
 def load_candles(feed: DataFrame) -> DataFrame:
     """The candles table content for a landed feed: one row per market and Seoul date.
 
-    Versions are clustered by market before the newest one is picked, so the
-    per-series windows that follow reuse this single exchange and its sort
-    order instead of shuffling again.  A market holds at most one row per day
-    (plus its few landed versions), so the clustering cannot build a hot task.
+    The newest version is picked with a partial aggregate before the shuffle,
+    so repeated fetches of a busy market collapse inside each scan task and
+    never pile up in one reducer.  Per-series windows then shuffle the
+    deduplicated rows (at most one per market and day) by market.
     """
-    return current_candles(candle_versions(feed).repartition("market"))
+    return current_candles(candle_versions(feed))
 
 
 def merge_candle_batch(spark, path: str, feed: DataFrame) -> None:

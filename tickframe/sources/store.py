@@ -40,13 +40,16 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def _by_partition(df: DataFrame, partition_by) -> DataFrame:
-    """One writer task per table partition, so each partition gets one file.
+    """Cluster rows by table partition before writing, so partitions get few files.
 
-    The explicit task count keeps adaptive execution from folding a small
-    write into a single task.
+    Rows are range-partitioned on the partition columns and then a hash of the
+    whole row.  Each writer task takes a contiguous run of partitions, so a
+    partition is written by as few tasks as its size needs: small ones share
+    a task, and one much larger than the rest is cut over several writers
+    instead of landing in a single task.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *partition_by)
+    return df.repartitionByRange(n, *partition_by, F.xxhash64(*df.columns))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
