@@ -5,10 +5,9 @@ names; the per-query reference SQL in the ``*_sql`` modules builds on them.
 The tests run these statements on DuckDB and compare with the Spark jobs.
 """
 
-# candle_feed -> candles: newest version per (market, Seoul date).
-CANDLES_CTE = """candles AS (
-  SELECT reg_date, market, symbol, "open", high, low, "close", volume, acc_trade_sum
-  FROM (
+# candle_feed -> candle_versions: every landed version, typed; NaN becomes NULL.
+CANDLE_VERSIONS_CTE = """candle_versions AS (
+  SELECT * FROM (
     SELECT CAST(try_strptime(candle_date_time_kst, '%Y-%m-%dT%H:%M:%S') AS DATE) AS reg_date,
            market, string_split(market, '-')[2] AS symbol,
            CASE WHEN NOT isnan(opening_price) THEN opening_price END AS "open",
@@ -20,7 +19,13 @@ CANDLES_CTE = """candles AS (
            fetched_at, "timestamp" AS ts
     FROM candle_feed
     WHERE market IS NOT NULL AND market <> 'KRW-NFT') v
-  WHERE reg_date IS NOT NULL
+  WHERE reg_date IS NOT NULL)"""
+
+# candle_versions -> candles: newest version per (market, Seoul date).
+CANDLES_CTE = CANDLE_VERSIONS_CTE + """,
+candles AS (
+  SELECT reg_date, market, symbol, "open", high, low, "close", volume, acc_trade_sum
+  FROM candle_versions
   QUALIFY row_number() OVER (PARTITION BY market, reg_date
                              ORDER BY fetched_at DESC, ts DESC NULLS LAST,
                                       "close" DESC NULLS LAST, volume DESC NULLS LAST,

@@ -11,11 +11,12 @@ from tickframe.session import run_dir
 from tickframe.sources import candles as cdl
 from tickframe.sources import journal as jrn
 from tickframe.sources import quotes as qt
-from tickframe.sources.accounts import load_accounts
+from tickframe.sources.accounts import ACCOUNT_COLUMNS, load_accounts, typed_balances
 from tickframe.sources.catalog import market_catalog as catalog
 from tickframe.sources.market_caps import MARKET_CAP_COLUMNS
 from tickframe.sources.schemas import CANDLE_COLUMNS
-from tickframe.sources.sentiment import SENTIMENT_COLUMNS, load_sentiment_history
+from tickframe.sources.sentiment import (SENTIMENT_COLUMNS, load_sentiment_history,
+                                         sentiment_levels)
 from tickframe.sources.store import (append, overwrite_partitions, read_table, replace_slices,
                                      run_stamp, stage)
 
@@ -148,6 +149,28 @@ def candle_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 # -- market caps, sentiment ---------------------------------------------------
 
+def candle_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed candle version, typed: Seoul reg_date, symbol, OHLCV and version stamps.
+
+    Unparsable candle times and deny-listed markets drop; NaN becomes NULL.
+    Nothing is deduplicated, so this is the input every candle loader reduces.
+    """
+    return cdl.candle_versions(Inputs(spark, root).feed("candle_feed"))
+
+
+def listing_flatten(spark: SparkSession, root: str, currency: str = "USD") -> DataFrame:
+    """Every landed listing row with the quote of ``currency`` lifted to columns.
+
+    The quote's own update time is left out; a listing without that currency
+    keeps its row with NULL quote fields.
+    """
+    quote = F.try_element_at(F.col("quote"), F.lit(currency))
+    return Inputs(spark, root).feed("cap_listings").select(
+        "fetched_at", "id", "symbol", "name", "slug", "cmc_rank",
+        *[quote.getField(f).alias(f) for f in ("price", "volume_24h", "market_cap",
+                                               "percent_change_24h")])
+
+
 def market_cap_load(spark: SparkSession, root: str) -> DataFrame:
     """Listing snapshots into market_caps, replaced by reg_date and read back."""
     path = run_dir(spark, "market-caps")
@@ -164,6 +187,22 @@ def sentiment_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*SENTIMENT_COLUMNS)
 
 
+def sentiment_scan(spark: SparkSession, root: str, first=None, last=None,
+                   as_of=AS_OF, train_size: int = 730, horizon: int = 7) -> DataFrame:
+    """Sentiment of Seoul dates first .. last (inclusive) with its numeric level.
+
+    The range defaults to the model span D-731 .. D+7.  The level follows the
+    exact class name; odd casing or an unknown class gives a NULL level.
+    """
+    import datetime as dt
+    d = dt.date.fromisoformat(str(as_of))
+    first = first or d - dt.timedelta(days=train_size + 1)
+    last = last or d + dt.timedelta(days=horizon)
+    return sentiment_levels(Inputs(spark, root).sentiment(), first, last).select(
+        "reg_date", F.col("value").alias("fear_greed_value"), "value_classification",
+        F.col("level").alias("fear_greed_level"))
+
+
 def sentiment_history_load(spark: SparkSession, root: str) -> DataFrame:
     """Bulk sentiment history keyed by epoch seconds, one reading per Seoul date."""
     return load_sentiment_history(Inputs(spark, root).feed("sentiment_feed"))
@@ -199,6 +238,16 @@ def venue_premium_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*qt.PREMIUM_COLUMNS)
 
 
+def venue_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Per quote snapshot: base and local venue price and the local premium in percent.
+
+    Each price is the first matching entry in payload order (venue name
+    ignoring case, pair exactly); snapshots lacking either price drop.
+    """
+    snaps = qt.snapshot_premium(Inputs(spark, root).feed("pair_quote_feed"))
+    return snaps.select("snapshot_id", "fetched_at", "base_price", "local_price", "diff_per")
+
+
 def premium_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Quote snapshots whose premium is at least 3 percent either way."""
     return qt.premium_alerts(qt.snapshot_premium(Inputs(spark, root).feed("pair_quote_feed")))
@@ -217,6 +266,15 @@ def account_load(spark: SparkSession, root: str) -> DataFrame:
     return load_accounts(Inputs(spark, root).feed("account_balances"))
 
 
+def account_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Every balance snapshot row typed: decimals from text, currency as symbol.
+
+    Delisted currencies are dropped and repeated rows collapse; unlike
+    ``account_load`` all snapshots are kept.
+    """
+    return typed_balances(Inputs(spark, root).feed("account_balances")).select(*ACCOUNT_COLUMNS)
+
+
 def trade_json_extract(spark: SparkSession, root: str) -> DataFrame:
     """Typed trades parsed from the journal's order-detail JSON."""
     return Inputs(spark, root).trades()

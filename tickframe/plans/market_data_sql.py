@@ -1,7 +1,7 @@
 """Reference SQL for the loader and audit jobs (DuckDB dialect)."""
 
-from tickframe.plans.feeds_sql import (ACCOUNTS_CTE, CANDLES_CTE, MARKET_CAPS_CTE, SENTIMENT_CTE,
-                                       TRADES_CTE)
+from tickframe.plans.feeds_sql import (ACCOUNTS_CTE, CANDLE_VERSIONS_CTE, CANDLES_CTE,
+                                       MARKET_CAPS_CTE, SENTIMENT_CTE, TRADES_CTE)
 
 _COLS = 'reg_date, market, symbol, "open", high, low, "close", volume, acc_trade_sum'
 
@@ -186,3 +186,32 @@ PAIR_QUOTES_SQL = """WITH q AS (
 SELECT snapshot_id, fetched_at, pos, e.exchange_name AS venue, e.market_pair AS pair,
        e.price AS price, e.volume_usd AS volume_usd
 FROM q"""
+
+CANDLE_NORMALIZE_SQL = f"""WITH {CANDLE_VERSIONS_CTE}
+SELECT * FROM candle_versions"""
+
+LISTING_FLATTEN_SQL = """SELECT fetched_at, id, symbol, name, slug, cmc_rank,
+       quote['USD'].price AS price, quote['USD'].volume_24h AS volume_24h,
+       quote['USD'].market_cap AS market_cap,
+       quote['USD'].percent_change_24h AS percent_change_24h
+FROM cap_listings"""
+
+SENTIMENT_SCAN_SQL = f"""WITH {SENTIMENT_CTE}
+SELECT reg_date, value AS fear_greed_value, value_classification,
+       CASE value_classification WHEN 'Extreme fear' THEN -2 WHEN 'Fear' THEN -1
+            WHEN 'Neutral' THEN 0 WHEN 'Greed' THEN 1 WHEN 'Extreme greed' THEN 2 END
+         AS fear_greed_level
+FROM sentiment
+WHERE reg_date BETWEEN DATE '2024-12-30' - 731 AND DATE '2024-12-30' + 7"""
+
+VENUE_PREMIUM_SQL = f"""WITH {PREMIUM_CTE}
+SELECT snapshot_id, fetched_at, base_price, local_price, diff_per FROM prem"""
+
+ACCOUNT_NORMALIZE_SQL = """SELECT DISTINCT account_id, currency AS symbol, unit_currency,
+       try_cast(trim(balance) AS DECIMAL(28,8)) AS balance,
+       try_cast(trim(locked) AS DECIMAL(28,8)) AS locked,
+       CASE WHEN NOT isnan(try_cast(avg_buy_price AS DOUBLE))
+            THEN try_cast(avg_buy_price AS DOUBLE) END AS avg_buy_price,
+       avg_buy_price_modified, fetched_at
+FROM account_balances
+WHERE currency NOT IN ('P', 'LUNA2', 'LUNC')"""

@@ -22,6 +22,29 @@ def universe_rows(inp: Inputs, as_of=AS_OF, train_size: int = 730, horizon: int
     return uni.tradable_universe(candles, inp.market_caps(d), as_of, train_size)
 
 
+def candle_scan(spark: SparkSession, root: str, as_of=AS_OF, train_size: int = 730,
+                horizon: int = 7) -> DataFrame:
+    """Candles of every KRW-quoted market over the model span D-731 .. D+7.
+
+    The span bound is pushed to the landed text time, so only the span's files
+    and row groups are read; BTC-quoted markets are dropped after dedupe.
+    """
+    d = dt.date.fromisoformat(str(as_of))
+    candles = Inputs(spark, root).candles(d - dt.timedelta(days=train_size + 1),
+                                          d + dt.timedelta(days=horizon))
+    return uni.candle_span(candles, as_of, train_size, horizon).select(*UNIVERSE_COLUMNS)
+
+
+def market_cap_scan(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """D's listing snapshot above the cap floor, without stablecoin-tagged listings.
+
+    Only D's snapshot is read (an instant range on fetched_at reaches the
+    scan); there is no fallback to an earlier snapshot when D has none.
+    """
+    caps = Inputs(spark, root).market_caps(as_of)
+    return uni.eligible_listings(caps, as_of).select("reg_date", "id", "symbol", "market_cap", "tags")
+
+
 def tradable_universe(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Candles of the markets tradable on D over D-731 .. D+7."""
     return universe_rows(Inputs(spark, root), as_of).select(*UNIVERSE_COLUMNS)

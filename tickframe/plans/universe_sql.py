@@ -15,6 +15,14 @@ universe AS (
     AND NOT coalesce(starts_with(market, 'BTC'), false)
     AND symbol IN (SELECT symbol FROM eligible))"""
 
+CANDLE_SCAN_SQL = f"""WITH {CANDLES_CTE}
+SELECT reg_date, market, symbol, "open", high, low, "close", volume FROM candles
+WHERE reg_date BETWEEN DATE '2024-12-30' - 731 AND DATE '2024-12-30' + 7
+  AND NOT coalesce(starts_with(market, 'BTC'), false)"""
+
+MARKET_CAP_SCAN_SQL = f"""WITH {MARKET_CAPS_CTE}, {_ELIGIBLE}
+SELECT reg_date, id, symbol, market_cap, tags FROM eligible"""
+
 TRADABLE_UNIVERSE_SQL = _UNIVERSE + """
 SELECT reg_date, market, symbol, "open", high, low, "close", volume FROM universe"""
 
