@@ -31,6 +31,55 @@ MIN_ROWS = 200
 FIT_SCHEMA = "market string, reg_date date, regime_prob double"
 
 
+def _filter(d0, d1, p, start):
+    """Hamilton filter: predicted and filtered state-0/1 probabilities and the log-likelihood.
+
+    Runs over plain Python floats; indexing NumPy scalars step by step is
+    several times slower for series of a few hundred rows.
+    """
+    (p00, p01), (p10, p11) = p
+    n = len(d0)
+    a0, a1, f0s, f1s = [0.0] * n, [0.0] * n, [0.0] * n, [0.0] * n
+    a, b = start
+    f0 = f1 = 0.0
+    ll = 0.0
+    for t in range(n):
+        if t:
+            a = f0 * p00 + f1 * p10
+            b = f0 * p01 + f1 * p11
+        a0[t], a1[t] = a, b
+        l0, l1 = a * d0[t], b * d1[t]
+        c = l0 + l1
+        if not c > 0:
+            return None
+        f0, f1 = l0 / c, l1 / c
+        f0s[t], f1s[t] = f0, f1
+        ll += math.log(c)
+    return a0, a1, f0s, f1s, ll
+
+
+def _smooth(a0, a1, f0s, f1s, p):
+    """Kim smoother: smoothed probabilities and summed joint transition weights."""
+    (p00, p01), (p10, p11) = p
+    n = len(f0s)
+    s0, s1 = [0.0] * n, [0.0] * n
+    s0[-1], s1[-1] = f0s[-1], f1s[-1]
+    x00 = x01 = x10 = x11 = 0.0
+    for t in range(n - 2, -1, -1):
+        pa, pb = a0[t + 1], a1[t + 1]
+        r0 = s0[t + 1] / pa if pa > 0 else 0.0
+        r1 = s1[t + 1] / pb if pb > 0 else 0.0
+        f0, f1 = f0s[t], f1s[t]
+        j00, j01 = f0 * p00 * r0, f0 * p01 * r1
+        j10, j11 = f1 * p10 * r0, f1 * p11 * r1
+        s0[t], s1[t] = j00 + j01, j10 + j11
+        x00 += j00
+        x01 += j01
+        x10 += j10
+        x11 += j11
+    return np.array([s0, s1]).T, np.array([[x00, x01], [x10, x11]])
+
+
 def fit_two_state(y: np.ndarray, max_iter: int = 200, tol: float = 1e-8) -> np.ndarray | None:
     """Smoothed probability of the lower-variance state for series ``y``; None if the fit fails."""
     n = len(y)
@@ -45,39 +94,14 @@ def fit_two_state(y: np.ndarray, max_iter: int = 200, tol: float = 1e-8) -> np.n
     p = [[0.9, 0.1], [0.1, 0.9]]
     start = [0.5, 0.5]
     prev_ll = -math.inf
-    filt = np.empty((n, 2))
-    pred = np.empty((n, 2))
     for _ in range(max_iter):
-        dens = np.stack([np.exp(-0.5 * (y - mu[k]) ** 2 / s2[k]) / math.sqrt(2 * math.pi * s2[k])
-                         for k in (0, 1)], axis=1)
-        a, b = start
-        ll = 0.0
-        for t in range(n):
-            if t:
-                f0, f1 = filt[t - 1]
-                a = f0 * p[0][0] + f1 * p[1][0]
-                b = f0 * p[0][1] + f1 * p[1][1]
-            pred[t, 0], pred[t, 1] = a, b
-            l0, l1 = a * dens[t, 0], b * dens[t, 1]
-            c = l0 + l1
-            if not c > 0:
-                return None
-            filt[t, 0], filt[t, 1] = l0 / c, l1 / c
-            ll += math.log(c)
-        sm = np.empty((n, 2))
-        sm[-1] = filt[-1]
-        xi = np.zeros((2, 2))
-        for t in range(n - 2, -1, -1):
-            r0 = sm[t + 1, 0] / pred[t + 1, 0] if pred[t + 1, 0] > 0 else 0.0
-            r1 = sm[t + 1, 1] / pred[t + 1, 1] if pred[t + 1, 1] > 0 else 0.0
-            f0, f1 = filt[t]
-            j00, j01 = f0 * p[0][0] * r0, f0 * p[0][1] * r1
-            j10, j11 = f1 * p[1][0] * r0, f1 * p[1][1] * r1
-            sm[t, 0], sm[t, 1] = j00 + j01, j10 + j11
-            xi[0, 0] += j00
-            xi[0, 1] += j01
-            xi[1, 0] += j10
-            xi[1, 1] += j11
+        d0, d1 = (np.exp(-0.5 * (y - mu[k]) ** 2 / s2[k]) / math.sqrt(2 * math.pi * s2[k])
+                  for k in (0, 1))
+        filtered = _filter(d0.tolist(), d1.tolist(), p, start)
+        if filtered is None:
+            return None
+        a0, a1, f0s, f1s, ll = filtered
+        sm, xi = _smooth(a0, a1, f0s, f1s, p)
         w = sm.sum(axis=0)
         if np.any(w <= 0):
             return None

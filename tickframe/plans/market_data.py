@@ -180,10 +180,12 @@ def market_cap_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_load(spark: SparkSession, root: str) -> DataFrame:
-    """Live sentiment, one reading per Seoul date, replaced by reg_date and read back."""
+    """Live sentiment, one reading per Seoul date, replaced by date and read back."""
     path = run_dir(spark, "sentiment")
-    rows = Inputs(spark, root).sentiment().withColumn("update_dt", run_stamp())
-    overwrite_partitions(rows, path, ["reg_date"])
+    rows = stage(Inputs(spark, root).sentiment().withColumns({
+        "update_dt": run_stamp(), "reg_month": F.trunc("reg_date", "month")}))
+    # One row per date: dates are replaced inside month partitions, not one file per day.
+    replace_slices(spark, path, rows, rows.select("reg_date"), ["reg_month"])
     return spark.read.parquet(path).select(*SENTIMENT_COLUMNS)
 
 
@@ -228,13 +230,15 @@ def sentiment_coverage(spark: SparkSession, root: str) -> DataFrame:
 def venue_premium_load(spark: SparkSession, root: str) -> DataFrame:
     """Hourly premium replaced by (reg_date, reg_hour) slices; alert snapshots written alongside."""
     snaps = qt.snapshot_premium(Inputs(spark, root).feed("pair_quote_feed"))
-    hourly = stage(qt.hourly_premium(snaps).withColumn("update_dt", run_stamp()))
+    hourly = stage(qt.hourly_premium(snaps).withColumns({
+        "update_dt": run_stamp(), "reg_month": F.trunc("reg_date", "month")}))
     path, alerts = run_dir(spark, "venue-premium"), run_dir(spark, "premium-alerts")
-    # Hour slices are replaced inside day partitions: a one-row-per-hour table
-    # split into hour folders would be all small files.
-    replace_slices(spark, path, hourly, hourly.select("reg_date", "reg_hour"), ["reg_date"])
-    overwrite_partitions(qt.premium_alerts(snaps).withColumn("reg_date", local_date("observed_at")),
-                         alerts, ["reg_date"])
+    # Hour slices are replaced inside month partitions: at one row per hour, day
+    # (let alone hour) folders would hold a few dozen rows each, all small files.
+    replace_slices(spark, path, hourly, hourly.select("reg_date", "reg_hour"), ["reg_month"])
+    month = F.trunc(local_date("observed_at"), "month")
+    overwrite_partitions(qt.premium_alerts(snaps).withColumn("reg_month", month),
+                         alerts, ["reg_month"])
     return spark.read.parquet(path).select(*qt.PREMIUM_COLUMNS)
 
 
