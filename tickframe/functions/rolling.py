@@ -7,7 +7,7 @@ input blanks the n frames that contain it.  Frames count rows, not days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -54,3 +54,31 @@ def full_mean_abs_dev(x: Column, w: WindowSpec, n: int) -> Column:
 def safe_div(a: Column, b: Column) -> Column:
     """a / b, NULL when b is zero or either side is NULL."""
     return F.try_divide(a, b)
+
+
+def preceding_sums(df: DataFrame, keys, order: str, block: str, cols) -> DataFrame:
+    """Add ``<c>_before``: the sum of ``c`` over earlier rows of the same key, in ``order``.
+
+    A plain running window would sort a whole key's history in one task, so
+    one busy key could hold a large share of all rows there.  The sums are
+    taken in two levels instead: within each time ``block`` of a key (one
+    window partition per block), plus an offset summed over the key's earlier
+    blocks from the small per-block totals, joined back.  As with a window
+    sum, NULLs are skipped and the result is NULL when no earlier row has a
+    value.  Keys, block and order must be non-NULL and unique together.
+    """
+    keys = list(keys)
+    within = Window.partitionBy(*keys, block).orderBy(order) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*keys, block).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    offsets = totals.select(*keys, block,
+                            *[F.sum(f"_t_{c}").over(earlier).alias(f"_o_{c}") for c in cols])
+    out = df.withColumns({f"_i_{c}": F.sum(c).over(within) for c in cols}) \
+        .join(offsets, [*keys, block])
+    sums = {}
+    for c in cols:
+        o, i = F.col(f"_o_{c}"), F.col(f"_i_{c}")
+        sums[f"{c}_before"] = F.when(o.isNotNull() | i.isNotNull(),
+                                     F.coalesce(o, F.lit(0)) + F.coalesce(i, F.lit(0)))
+    return out.withColumns(sums).drop(*[f"_{p}_{c}" for p in "oi" for c in cols])

@@ -55,3 +55,10 @@ def epoch_seconds_to_local(text, zone: str = LOCAL_ZONE) -> Column:
 def local_midnight_instant(day: str, zone: str = LOCAL_ZONE) -> Column:
     """Local midnight of a date literal as TIMESTAMP_NTZ (wall clock)."""
     return F.lit(day).cast("date").cast("timestamp_ntz")
+
+
+def time_block(ts, block_hours: int = 24) -> Column:
+    """Index of the ``block_hours``-long wall-clock block holding ``ts`` (day blocks by default)."""
+    t = _col(ts)
+    hour_index = F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)
+    return F.floor(hour_index / F.lit(block_hours))

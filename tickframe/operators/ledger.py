@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.coerce import VOLUME
+from tickframe.functions.timecols import time_block
 
 GROUP = ["account_id", "market"]
 # Running sums stay at 8 decimals: summing widens a decimal to 38 digits, and a
@@ -28,11 +29,6 @@ GROUP = ["account_id", "market"]
 EXACT = "decimal(32,8)"
 
 
-def _block(ts, block_hours: int):
-    hour_index = F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)
-    return F.floor(hour_index / F.lit(block_hours))
-
-
 def ledger_instants(trades: DataFrame, block_hours: int = 24) -> DataFrame:
     """Buy and sell volume per (account, market, instant), tagged with its time block."""
     valid = trades.where(F.col("type").isin("buy", "sell")
@@ -40,7 +36,7 @@ def ledger_instants(trades: DataFrame, block_hours: int = 24) -> DataFrame:
                          & F.col("created_at").isNotNull())
     vol = F.col("executed_volume").cast(EXACT)
     zero = F.lit(0).cast(EXACT)
-    return (valid.withColumn("block", _block(F.col("created_at"), block_hours))
+    return (valid.withColumn("block", time_block(F.col("created_at"), block_hours))
             .repartition(*GROUP, "block")
             .groupBy(*GROUP, "block", "created_at")
             .agg(F.sum(F.when(F.col("type") == "buy", vol).otherwise(zero)).cast(EXACT).alias("b"),
