@@ -51,6 +51,36 @@ def full_mean_abs_dev(x: Column, w: WindowSpec, n: int) -> Column:
     return _guard(x, w, n, total / F.lit(float(n)))
 
 
+def with_full_means(df: DataFrame, x: str, w: WindowSpec, sizes, name: str,
+                    direct_limit: int = 50) -> DataFrame:
+    """Add complete-frame means of column ``x`` for every n in ``sizes`` as ``name.format(n)``.
+
+    A sliding frame re-aggregates all n rows for every row, so a 200-row mean
+    costs 200 updates per row.  Frames longer than ``direct_limit`` whose half
+    is also requested are built from it instead: the n-row sum is the n/2-row
+    sum plus the same sum n/2 rows earlier (``lag``), and so is the count that
+    guards completeness.  A missing earlier row gives a NULL lag, so a partial
+    frame stays NULL.  Only the floating-point summation order differs from a
+    direct frame.
+    """
+    sizes = sorted(set(sizes))
+    composed = [n for n in sizes if n > direct_limit and n % 2 == 0 and n // 2 in sizes]
+    tmp_s, tmp_c = (lambda n: f"_fm_{x}_s{n}"), (lambda n: f"_fm_{x}_c{n}")
+    out = df.withColumns({
+        k: v for n in sizes if n not in composed
+        for k, v in ((tmp_s(n), F.sum(x).over(trailing(w, n))),
+                     (tmp_c(n), F.count(x).over(trailing(w, n))))})
+    for n in composed:
+        h = n // 2
+        out = out.withColumns({
+            tmp_s(n): F.col(tmp_s(h)) + F.lag(tmp_s(h), h).over(w),
+            tmp_c(n): F.col(tmp_c(h)) + F.lag(tmp_c(h), h).over(w)})
+    out = out.withColumns({name.format(n): F.when(F.col(tmp_c(n)) == n,
+                                                  F.col(tmp_s(n)) / F.lit(float(n)))
+                           for n in sizes})
+    return out.drop(*[t(n) for n in sizes for t in (tmp_s, tmp_c)])
+
+
 def safe_div(a: Column, b: Column) -> Column:
     """a / b, NULL when b is zero or either side is NULL."""
     return F.try_divide(a, b)

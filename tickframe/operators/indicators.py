@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.rolling import (full_max, full_mean, full_mean_abs_dev, full_min,
-                                         full_sd, safe_div, series_window)
+                                         full_sd, safe_div, series_window, with_full_means)
 
 SMA_SIZES = (3, 5, 10, 20, 50, 100, 200)
 
@@ -89,11 +89,10 @@ def cci(df: DataFrame, window: int = 20, key="market", order="reg_date") -> Data
 
 
 def moving_averages(df: DataFrame, sizes=SMA_SIZES, key="market", order="reg_date") -> DataFrame:
-    """SMA_n of close and volSMA_n of volume."""
+    """SMA_n of close and volSMA_n of volume (long frames composed from shorter ones)."""
     w = _w(key, order)
-    cols = {f"SMA_{n}": full_mean(F.col("close"), w, n) for n in sizes}
-    cols.update({f"volSMA_{n}": full_mean(F.col("volume"), w, n) for n in sizes})
-    return df.withColumns(cols)
+    out = with_full_means(df, "close", w, sizes, "SMA_{}")
+    return with_full_means(out, "volume", w, sizes, "volSMA_{}")
 
 
 def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
@@ -190,9 +189,9 @@ def indicator_panel(candles: DataFrame, key="market", order="reg_date") -> DataF
         "Boll_mid": full_mean(F.col("close"), w, 20),
         "_sd": full_sd(F.col("close"), w, 20),
     }
-    cols.update({f"SMA_{n}": full_mean(F.col("close"), w, n) for n in SMA_SIZES})
-    cols.update({f"volSMA_{n}": full_mean(F.col("volume"), w, n) for n in SMA_SIZES})
     layer2 = layer1.withColumn("RSI", _rsi_expr(w, 14)).withColumns(cols)
+    layer2 = with_full_means(with_full_means(layer2, "close", w, SMA_SIZES, "SMA_{}"),
+                             "volume", w, SMA_SIZES, "volSMA_{}")
     layer3 = layer2.withColumns({
         "stochD": full_mean(F.col("stochK"), w, 3),
         "stochRSI": _stoch(F.col("RSI"), w, 14),
