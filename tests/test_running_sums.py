@@ -83,3 +83,31 @@ def test_win_rate_matches_plain_window(spark, folder, block_hours):
     want = {r.account_id: (r.n_closed, r.n_wins) for r in _plain_win_rate(trades, prices).collect()}
     assert got == want
     assert len(got) > 0
+
+
+def test_composed_means_equal_direct_frames(spark):
+    from tickframe.functions.rolling import full_mean, series_window, with_full_means
+    rng = random.Random(11)
+    rows = []
+    for market in ("KRW-A", "KRW-B", "KRW-C"):
+        n = {"KRW-A": 520, "KRW-B": 199, "KRW-C": 260}[market]
+        for i in range(n):
+            # interior NULLs blank every frame that holds them; KRW-B never fills 200 rows
+            x = None if rng.random() < 0.01 else float(rng.randint(1, 10**6))
+            rows.append((market, T0.date() + dt.timedelta(days=i), x))
+    df = spark.createDataFrame(rows, "market string, reg_date date, x double")
+    w = series_window()
+    sizes = (3, 5, 10, 20, 50, 100, 200)
+    got = with_full_means(df, "x", w, sizes, "m{}")
+    want = df.withColumns({f"d{n}": full_mean(F.col("x"), w, n) for n in sizes})
+    out = got.join(want, ["market", "reg_date"]).collect()
+    assert len(out) == len(rows)
+    filled = 0
+    for r in out:
+        for n in sizes:
+            a, b = r[f"m{n}"], r[f"d{n}"]
+            assert (a is None) == (b is None), (r.market, r.reg_date, n, a, b)
+            if a is not None:
+                filled += 1
+                assert abs(a - b) <= 1e-12 * abs(b), (r.market, r.reg_date, n, a, b)
+    assert filled > 0
