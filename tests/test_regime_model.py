@@ -69,3 +69,19 @@ def test_model_beats_mean_on_planted_signal(spark):
     err_mean = ((train_mean - scored.real) ** 2).mean()
     assert np.corrcoef(scored.pred, scored.real)[0, 1] > 0.5
     assert err_model < err_mean
+
+
+def test_no_training_rows_give_empty_signals(spark):
+    from tests.conftest import data_dir
+    from tickframe.plans import features as fx
+    from tickframe.plans import portfolio as pf
+    # On the odd tables no day has usable sentiment with complete features.
+    root = data_dir("odd")
+    assert fx.train_return_model(spark, root).count() == 0
+    scores = fx.score_cross_section(spark, root)
+    assert scores.columns == ["reg_date", "market", "symbol", "real", "pred"]
+    assert scores.count() == 0
+    summary = fx.model_signal_summary(spark, root).collect()
+    assert [tuple(r) for r in summary] == [(0, 0, 0)]
+    plan = pf.rebalance_plan(spark, root)
+    assert set(r.phase for r in plan.collect()) <= {"expiry"}
