@@ -84,3 +84,19 @@ def test_journal_stream_keeps_every_row_once(spark):
     out = spark.read.parquet(sink)
     assert out.count() == feed.count()
     assert out.exceptAll(feed.select(*out.columns)).count() == 0
+
+
+def test_append_new_adds_only_unseen_keys(spark):
+    from tickframe.sources.store import append_new
+    path = os.path.join(_fresh(spark), "keyed")
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(0, 60)], "key string, v int")
+    later = spark.createDataFrame([(f"k{i}", 1000 + i) for i in range(40, 100)], "key string, v int")
+    append_new(spark, path, first, "key", buckets=8)
+    append_new(spark, path, later, "key", buckets=8)
+    append_new(spark, path, later, "key", buckets=8)
+    stored = {r.key: r.v for r in spark.read.parquet(path).collect()}
+    # the first write of a key wins; later copies of it are skipped
+    assert stored == {**{f"k{i}": i for i in range(0, 60)},
+                      **{f"k{i}": 1000 + i for i in range(60, 100)}}
+    buckets = {r.bucket for r in spark.read.parquet(path).select("bucket").distinct().collect()}
+    assert buckets <= set(range(8)) and len(buckets) > 1

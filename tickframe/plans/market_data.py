@@ -17,8 +17,8 @@ from tickframe.sources.market_caps import MARKET_CAP_COLUMNS
 from tickframe.sources.schemas import CANDLE_COLUMNS
 from tickframe.sources.sentiment import (SENTIMENT_COLUMNS, load_sentiment_history,
                                          sentiment_levels)
-from tickframe.sources.store import (append, overwrite_partitions, read_table, replace_slices,
-                                     run_stamp, stage)
+from tickframe.sources.store import (append, append_new, overwrite_partitions, read_table,
+                                     replace_slices, run_stamp, stage)
 
 
 # -- candles -----------------------------------------------------------------
@@ -286,11 +286,7 @@ def trade_json_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def load_journal(spark: SparkSession, path: str, results: DataFrame) -> None:
     """Append journal rows for accepted attempts whose uuid is not stored yet."""
-    rows = jrn.journal_rows(results).withColumn("update_dt", run_stamp())
-    table = read_table(spark, path)
-    if table is not None:
-        rows = rows.join(table.select("uuid"), "uuid", "left_anti")
-    append(stage(rows), path)
+    append_new(spark, path, jrn.journal_rows(results).withColumn("update_dt", run_stamp()), "uuid")
 
 
 def order_journal_load(spark: SparkSession, root: str) -> DataFrame:

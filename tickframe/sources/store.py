@@ -67,6 +67,24 @@ def append(df: DataFrame, path: str, partition_by=()) -> None:
     w.parquet(path)
 
 
+def append_new(spark: SparkSession, path: str, rows: DataFrame, key: str,
+               buckets: int = 64) -> None:
+    """Append the rows whose ``key`` is not stored at ``path`` yet.
+
+    The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
+    The batch's bucket numbers (at most ``buckets`` small integers) become a
+    partition filter, so only the key column of the buckets the batch touches
+    is read back, not the whole table.  ``rows`` must hold one row per key.
+    """
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    table = read_table(spark, path)
+    if table is not None:
+        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+        stored = table.where(F.col("bucket").isin(touched)).select(key)
+        rows = rows.join(stored, key, "left_anti")
+    append(stage(rows), path, ["bucket"])
+
+
 def replace_slices(spark: SparkSession, path: str, new_rows: DataFrame,
                    slice_keys: DataFrame, partition_by) -> None:
     """Replace every stored row matching ``slice_keys`` (an equality on key columns).
