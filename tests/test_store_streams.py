@@ -100,3 +100,23 @@ def test_append_new_adds_only_unseen_keys(spark):
                       **{f"k{i}": 1000 + i for i in range(60, 100)}}
     buckets = {r.bucket for r in spark.read.parquet(path).select("bucket").distinct().collect()}
     assert buckets <= set(range(8)) and len(buckets) > 1
+
+
+def test_in_partitions_prunes_the_scan(spark):
+    from tickframe.sources.store import in_partitions, overwrite_partitions
+    path = os.path.join(_fresh(spark), "parts")
+    d0 = dt.date(2024, 1, 1)
+    rows = [(d0 + dt.timedelta(days=i % 10), i % 3, i) for i in range(60)]
+    overwrite_partitions(spark.createDataFrame(rows, "reg_date date, b int, v int"), path,
+                         ["reg_date", "b"])
+    table = spark.read.parquet(path)
+    batch = spark.createDataFrame([(d0, 0, -1), (d0 + dt.timedelta(days=3), 0, -2)],
+                                  "reg_date date, b int, v int")
+    one = in_partitions(table, batch, ["reg_date"])
+    assert sorted({r.reg_date for r in one.collect()}) == [d0, d0 + dt.timedelta(days=3)]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "reg_date" in filters and " IN (" in filters, filters
+    two = in_partitions(table, batch, ["reg_date", "b"])
+    assert {(r.reg_date, r.b) for r in two.collect()} == {(d0, 0), (d0 + dt.timedelta(days=3), 0)}
+    assert in_partitions(table, batch.where("v > 0"), ["reg_date"]).count() == 0

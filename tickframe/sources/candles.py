@@ -87,13 +87,13 @@ def merge_candle_batch(spark, path: str, feed: DataFrame) -> None:
     and overwrite those partitions.  Re-loading a batch, or loading batches in
     any order, leaves the same table.
     """
-    from tickframe.sources.store import overwrite_partitions, read_table, run_stamp, stage
+    from tickframe.sources.store import (in_partitions, overwrite_partitions, read_table,
+                                         run_stamp, stage)
 
     incoming = candle_versions(feed)
     table = read_table(spark, path)
     if table is not None:
-        dates = incoming.select("reg_date").distinct()
-        stored = table.join(dates, "reg_date", "left_semi").select(*incoming.columns)
+        stored = in_partitions(table, incoming, ["reg_date"]).select(*incoming.columns)
         incoming = stored.unionByName(incoming)
     merged = current_candles(incoming, keep_versions=True).withColumn("update_dt", run_stamp())
     overwrite_partitions(stage(merged), path, ["reg_date"])

@@ -52,6 +52,36 @@ def _by_partition(df: DataFrame, partition_by) -> DataFrame:
     return df.repartitionByRange(n, *partition_by, F.xxhash64(*df.columns))
 
 
+def in_partitions(table: DataFrame, rows: DataFrame, partition_by) -> DataFrame:
+    """Stored rows of the partitions that ``rows`` fall in, read with a partition filter.
+
+    A semi join on the partition columns would still scan every file of the
+    table.  The distinct partition values of a batch are few (dates, months
+    or hash buckets, bounded by the calendar or the bucket count), so they are
+    collected and become a literal filter that prunes the scan to those
+    folders.
+    """
+    partition_by = list(partition_by)
+    values = [tuple(r) for r in rows.select(*partition_by).distinct().collect()]
+    if not values:
+        return table.where(F.lit(False))
+    if len(partition_by) == 1:
+        (c,) = partition_by
+        present = [v[0] for v in values if v[0] is not None]
+        cond = F.col(c).isin(present)
+        if len(present) < len(values):
+            cond = cond | F.col(c).isNull()
+        return table.where(cond)
+    cond = None
+    for v in values:
+        match = None
+        for c, x in zip(partition_by, v):
+            term = F.col(c).isNull() if x is None else F.col(c) == F.lit(x)
+            match = term if match is None else match & term
+        cond = match if cond is None else cond | match
+    return table.where(cond)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Replace exactly the partitions present in ``df``."""
     (_by_partition(df, partition_by).write.mode("overwrite")
@@ -101,10 +131,14 @@ def replace_slices(spark: SparkSession, path: str, new_rows: DataFrame,
         overwrite_partitions(new_rows, path, partition_by)
         return
     new_rows = new_rows.select(*table.columns)
-    hit = table.join(slice_keys.distinct(), keys, "left_semi")
+    # Matching rows can only sit in the slices' own partitions when the keys
+    # name the partition columns; otherwise every partition is searched.
+    scope = (in_partitions(table, slice_keys, partition_by)
+             if set(partition_by) <= set(keys) else table)
+    hit = scope.join(slice_keys.distinct(), keys, "left_semi")
     touched_parts = stage(hit.select(*partition_by)
                           .unionByName(new_rows.select(*partition_by)).distinct())
-    survivors = table.join(touched_parts, list(partition_by), "left_semi") \
+    survivors = in_partitions(table, touched_parts, partition_by) \
         .join(slice_keys.distinct(), keys, "left_anti")
     content = stage(survivors.unionByName(new_rows))
     overwrite_partitions(content, path, partition_by)
@@ -131,8 +165,7 @@ def merge_latest(spark: SparkSession, path: str, rows: DataFrame, keys, order_co
     cols = list(rows.columns)
     table = read_table(spark, path)
     if table is not None:
-        parts = rows.select(*partition_by).distinct()
-        rows = table.join(parts, list(partition_by), "left_semi").select(*cols).unionByName(rows)
+        rows = in_partitions(table, rows, partition_by).select(*cols).unionByName(rows)
     payload = [c for c in cols if c not in keys]
     merged = latest_versions(rows, list(keys), list(order_cols), payload).select(*cols)
     overwrite_partitions(stage(merged), path, partition_by)
