@@ -185,7 +185,7 @@ def sentiment_load(spark: SparkSession, root: str) -> DataFrame:
     rows = stage(Inputs(spark, root).sentiment().withColumns({
         "update_dt": run_stamp(), "reg_month": F.trunc("reg_date", "month")}))
     # One row per date: dates are replaced inside month partitions, not one file per day.
-    replace_slices(spark, path, rows, rows.select("reg_date"), ["reg_month"])
+    replace_slices(spark, path, rows, rows.select("reg_month", "reg_date"), ["reg_month"])
     return spark.read.parquet(path).select(*SENTIMENT_COLUMNS)
 
 
@@ -235,7 +235,10 @@ def venue_premium_load(spark: SparkSession, root: str) -> DataFrame:
     path, alerts = run_dir(spark, "venue-premium"), run_dir(spark, "premium-alerts")
     # Hour slices are replaced inside month partitions: at one row per hour, day
     # (let alone hour) folders would hold a few dozen rows each, all small files.
-    replace_slices(spark, path, hourly, hourly.select("reg_date", "reg_hour"), ["reg_month"])
+    # The month is a function of the date, so naming it in the keys lets the
+    # search for replaced rows prune to the touched months.
+    replace_slices(spark, path, hourly, hourly.select("reg_month", "reg_date", "reg_hour"),
+                   ["reg_month"])
     month = F.trunc(local_date("observed_at"), "month")
     overwrite_partitions(qt.premium_alerts(snaps).withColumn("reg_month", month),
                          alerts, ["reg_month"])
