@@ -213,7 +213,10 @@ def sentiment_history_load(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Dates in the candle span without a usable sentiment level, with the reason."""
     inp = Inputs(spark, root)
-    span = inp.candles().agg(F.min("reg_date").alias("lo"), F.max("reg_date").alias("hi"))
+    # Deduplicating versions never changes which dates exist, so the span is a
+    # partial aggregate over the typed versions, not a shuffle of every candle.
+    span = cdl.candle_versions(inp.feed("candle_feed")).agg(
+        F.min("reg_date").alias("lo"), F.max("reg_date").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("reg_date"))
     from tickframe.functions.coerce import SENTIMENT_LEVELS
     s = inp.sentiment().select("reg_date", "value", "value_classification", F.lit(True).alias("_has"))
