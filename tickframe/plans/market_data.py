@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ from tickframe.sources.store import (append, append_new, overwrite_partitions, r
 
 # -- candles -----------------------------------------------------------------
 
+
+def _before(day, days: int = 0) -> dt.date:
+    """The last Seoul date strictly before ``day`` minus ``days``: a scan bound."""
+    return dt.date.fromisoformat(str(day)) - dt.timedelta(days=days + 1)
+
 def candle_feed_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the whole candle feed into a candles table partitioned by reg_date."""
     path = run_dir(spark, "candles")
@@ -49,7 +56,8 @@ def daily_candle_load(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """
     inp = Inputs(spark, root)
     path = _seed_candle_store(spark, inp, "daily-candles")
-    rows = stage(cdl.daily_rows(inp.candles(), as_of).withColumn("update_dt", run_stamp()))
+    rows = stage(cdl.daily_rows(inp.candles(last=_before(as_of)), as_of)
+                 .withColumn("update_dt", run_stamp()))
     replace_slices(spark, path, rows, rows.select("market", "reg_date"), ["reg_date"])
     stored = cdl.candles_from_store(spark, path)
     return stored.join(rows.select("market", "reg_date"), ["market", "reg_date"], "left_semi") \
@@ -64,7 +72,8 @@ def history_backfill(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """
     inp = Inputs(spark, root)
     path = _seed_candle_store(spark, inp, "backfill-candles")
-    rows = stage(cdl.backfill_rows(inp.candles(), as_of).withColumn("update_dt", run_stamp()))
+    rows = stage(cdl.backfill_rows(inp.candles(last=_before(as_of)), as_of)
+                 .withColumn("update_dt", run_stamp()))
     replace_slices(spark, path, rows, rows.select("market").distinct(), ["reg_date"])
     stored = cdl.candles_from_store(spark, path)
     return stored.join(rows.select("market").distinct(), "market", "left_semi") \
@@ -81,14 +90,20 @@ def latest_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candle_page(spark: SparkSession, root: str, end=AS_OF, count: int = 100) -> DataFrame:
-    """The last ``count`` candles of each market strictly before ``end``."""
-    return cdl.newest_before(Inputs(spark, root).candles(), end, count).select(
+    """The last ``count`` candles of each market strictly before ``end``.
+
+    Only candles before ``end`` are scanned and deduplicated.
+    """
+    return cdl.newest_before(Inputs(spark, root).candles(last=_before(end)), end, count).select(
         "reg_date", "market", "close", F.col("pos").cast("int"))
 
 
 def listing_age(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Markets listed long enough on D, with their latest candle before the threshold."""
-    return cdl.listing_age(Inputs(spark, root).candles(), as_of)
+    """Markets listed long enough on D, with their latest candle before the threshold.
+
+    Only candles before D minus 570 days are scanned and deduplicated.
+    """
+    return cdl.listing_age(Inputs(spark, root).candles(last=_before(as_of, 570)), as_of)
 
 
 def short_history(spark: SparkSession, root: str, minimum: int = 570) -> DataFrame:
