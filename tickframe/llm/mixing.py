@@ -19,7 +19,7 @@ from tickframe.llm.common import read_table, staged
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 #: Mean rows of a key range.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 5_000
 
 
 def source_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
