@@ -3,8 +3,8 @@
 A subword vocabulary whose pieces hold white space only at their start never
 merges across the gap before a word, so a text's token count is the sum over
 its pre-tokens (a word with the spaces before it, or a line break).  Pre-tokens
-repeat heavily: each distinct one is encoded once, and its length is joined to
-the documents' pre-token frequencies.
+repeat heavily: the documents' pre-token frequencies are brought together by
+pre-token, where each distinct one is encoded once for all documents that hold it.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ TOKEN_LIMIT = 4096
 #: A pre-token: spaces and what follows up to the next space or line break, a line break, or trailing spaces.
 PRE_TOKEN = re.compile("[ ▁]*[^ ▁\n]+|\n|[ ▁]+")
 BLOCK_CHARS = 1 << 25
+#: A word in more documents of a block is counted once a block, so that no task gets all of its rows.
+COMMON_DOCS = 256
+#: Entries summed at once; each is a document's frequency of a word.
+SUM_ENTRIES = 1 << 20
 
 
 def default_vocabulary() -> str:
@@ -79,38 +83,47 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def _piece_counts(vocabulary: bytes):
+def _piece_counts(model: sentencepiece.SentencePieceProcessor, words: list[str]) -> np.ndarray:
     """Number of pieces of each pre-token.
 
     The tokenizer puts a space before whatever it encodes.  It stands in for a
     pre-token's own first space; other pre-tokens follow a line break, which
     merges with nothing, and the two pieces before them are taken off.
     """
+    bare = [w[0] not in " ▁" for w in words]
+    found = model.encode(["\n" + w if b else w[1:] for w, b in zip(words, bare)], num_threads=1)
+    return np.array([len(x) - 2 * b or 1 for x, b in zip(found, bare)], np.int64)
+
+
+def _sums(vocabulary: bytes):
+    """Tokens that runs of equal words, encoded once each, add to the documents that hold them."""
+    def total(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        rows, tokens = (np.concatenate(x) for x in zip(*held))
+        row, at = np.unique(rows, return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.bincount(at, tokens).astype(np.int64))],
+                                          ["row", "n_tokens"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+        held, size = [], 0
         for batch in batches:
-            words = batch.column(0).to_pylist()
-            bare = [w[0] not in " ▁" for w in words]
-            found = model.encode(["\n" + w if b else w[1:] for w, b in zip(words, bare)], num_threads=1)
-            pieces = [len(x) - 2 * b or 1 for x, b in zip(found, bare)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces, pa.int64())], ["word", "pieces"])
+            if not len(batch):
+                continue
+            words = batch.column(0).dictionary_encode()
+            pieces = _piece_counts(model, words.dictionary.to_pylist())[words.indices.to_numpy()]
+            docs = [np.frombuffer(x.as_py(), np.uint16) for x in batch.column(2)]
+            times = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in batch.column(3)])
+            each = [len(x) for x in docs]
+            held.append((np.repeat(batch.column(1).to_numpy(), each) + np.concatenate(docs), times * np.repeat(pieces, each)))
+            size += len(times)
+            if size > SUM_ENTRIES:
+                yield total(held)
+                held, size = [], 0
+        if held:
+            yield total(held)
     return run
 
 
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens that a batch of words adds to each document."""
-    for batch in batches:
-        base, pieces = (batch.column(i).to_numpy() for i in (0, 3))
-        docs = [np.frombuffer(x.as_py(), np.uint16) for x in batch.column(1)]
-        times = [np.frombuffer(x.as_py(), np.uint8) for x in batch.column(2)]
-        if not docs:
-            continue
-        each = [len(x) for x in docs]
-        row, at = np.unique(np.repeat(base, each) + np.concatenate(docs), return_inverse=True)
-        tokens = np.bincount(at, np.concatenate(times) * np.repeat(pieces, each))
-        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(tokens.astype(np.int64))], ["row", "n_tokens"])
-
-
 def count_tokens(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None,
                  limit: int = TOKEN_LIMIT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``, ``over_limit``.
@@ -125,9 +138,9 @@ def count_tokens(spark: SparkSession, docs: DataFrame, vocabulary: str | None =
         model = file.read()
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     held = rows.select("row", "text").mapInArrow(_frequencies, "word string, base long, docs binary, times binary")
-    pieces = held.select("word").distinct().mapInArrow(_piece_counts(model), "word string, pieces long")
-    sums = (held.join(pieces, "word").select("base", "docs", "times", "pieces")
-            .mapInArrow(_sums, "row long, n_tokens long"))
+    common = F.when(F.length("times") > COMMON_DOCS, F.col("base"))
+    sums = (held.repartition("word", common).sortWithinPartitions("word")
+            .mapInArrow(_sums(model), "row long, n_tokens long"))
     sizes = rows.select("row", F.lit(0).cast("long").alias("n_tokens"), "doc_id",
                         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     return (sizes.unionByName(sums, allowMissingColumns=True).groupBy("row")
