@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.common import read_table, spaced_words, word_count
+from tickframe.llm.common import read_table, spaced_words, staged, word_count
 
 WINDOW = 13
 #: A document is contaminated when at least one word in this many is hit.
@@ -76,17 +76,17 @@ def hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFra
             .select("doc_id", "text_hash", "at", "size", "item_id").distinct())
 
 
-def _covered(found: DataFrame) -> DataFrame:
+def _covered(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Words inside any hit and items hit, per document; a word under several windows counts once."""
+    found = staged(docs.sparkSession, hits(docs, benchmark, window), "benchmark-hits")  # read twice, found once
     spans = found.groupBy("doc_id", "text_hash", "at").agg(F.max("size").alias("size"))
     words = (spans.select("doc_id", "text_hash", F.explode(F.expr("sequence(at, at + size - 1)")).alias("word"))
              .distinct().groupBy("doc_id", "text_hash").agg(F.count("*").alias("n_hit")))
     items = (found.select("doc_id", "text_hash", "item_id").distinct().groupBy("doc_id", "text_hash")
              .agg(F.count("*").alias("n_items"),
                   F.array_join(F.sort_array(F.collect_list(F.col("item_id").cast("string"))), ",").alias("items")))
-    same = ["text_hash"]
     return (words.join(items.withColumnRenamed("doc_id", "_id"),
-                       (F.col("doc_id").eqNullSafe(F.col("_id"))) & (words[same[0]] == items[same[0]]))
+                       (F.col("doc_id").eqNullSafe(F.col("_id"))) & (words["text_hash"] == items["text_hash"]))
             .select("doc_id", words["text_hash"], "n_hit", "n_items", "items"))
 
 
@@ -100,7 +100,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     no words, repeated rows keep a row each, other columns are ignored.
     """
     sized = docs.select(*_document_key(), word_count(spaced_words(F.col("text"))).alias("n_words"))
-    found = _covered(hits(docs, benchmark, window)).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    found = _covered(docs, benchmark, window).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return (sized.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
             .select("doc_id", "n_words", n_hit.alias("n_hit"),
@@ -113,7 +113,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
                         min_share: int = MIN_SHARE) -> DataFrame:
     """``docs`` without the documents that ``contamination`` marks; all columns stay."""
     sized = word_count(spaced_words(F.col("text")))
-    bad = (_covered(hits(docs, benchmark, window))
+    bad = (_covered(docs, benchmark, window)
            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n_hit").alias("_hit")))
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
     return docs.join(bad, same & (F.col("_hit") * min_share >= sized), "left_anti")
