@@ -148,6 +148,17 @@ def gross_return(df: DataFrame, key="market", order="reg_date") -> DataFrame:
     return df.withColumn("ret", safe_div(F.col("close"), F.lag("close").over(_w(key, order))))
 
 
+def standardised_returns(panel: DataFrame) -> DataFrame:
+    """Panel rows with complete indicators, their standardised gross return ``z`` and the market's ``n_candles``.
+
+    Returns and candles are taken over the full series, the standardisation over
+    the rows that remain.
+    """
+    from pyspark.sql import Window
+    counted = gross_return(panel).withColumn("n_candles", F.count(F.lit(1)).over(Window.partitionBy("market")))
+    return zscore_within(counted.dropna(subset=PANEL_COLUMNS), "ret", "z")
+
+
 def zscore_within(df: DataFrame, col: str, out: str, key="market") -> DataFrame:
     """Standardise ``col`` within each key with the population deviation; 0 if constant."""
     from pyspark.sql import Window

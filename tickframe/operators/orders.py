@@ -42,6 +42,15 @@ def sell_plan(accounts: DataFrame, shorts: DataFrame, exclude=EXCLUDED_MARKETS)
         .withColumns(_sell(F.col("balance"))).select(*PLAN_COLUMNS)
 
 
+def after_sells(accounts: DataFrame, sells: DataFrame) -> DataFrame:
+    """Balances less the volumes that planned ``sells`` take from them."""
+    sold = sells.groupBy(F.col("account_id").alias("_account"), F.col("market").alias("_market")).agg(
+        F.sum("volume").alias("_sold"))
+    same = (F.col("account_id") == F.col("_account")) & (market_id("unit_currency", "symbol") == F.col("_market"))
+    left = (F.col("balance") - F.coalesce("_sold", F.lit(0))).cast(VOLUME)
+    return accounts.join(sold, same, "left").withColumn("balance", left).select(*accounts.columns)
+
+
 def cash_balances(accounts: DataFrame) -> DataFrame:
     return accounts.where(F.col("symbol") == CASH).select("account_id", F.col("balance").alias("cash"))
 

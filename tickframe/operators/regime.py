@@ -121,7 +121,7 @@ def _fit_group(pdf: pd.DataFrame, min_rows: int) -> pd.DataFrame:
     pdf = pdf.sort_values("reg_date")
     out = pdf[["market", "reg_date"]].copy()
     prob = None
-    if len(pdf) >= min_rows:
+    if pdf["n_candles"].iloc[0] >= min_rows:
         try:
             prob = fit_two_state(pdf["z"].to_numpy(dtype=float))
         except (FloatingPointError, ValueError, ZeroDivisionError, OverflowError):
@@ -131,8 +131,15 @@ def _fit_group(pdf: pd.DataFrame, min_rows: int) -> pd.DataFrame:
 
 
 def regime_probabilities(series: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Fit every market's series of standardised returns ``z``; one probability per row."""
-    fitted = series.select("market", "reg_date", "z").where(F.col("z").isNotNull()) \
+    """Fit every market's series of standardised returns ``z``; one probability per row.
+
+    Markets with fewer than ``min_rows`` candles are not fitted.  ``n_candles``
+    counts a market's candles, those left out of the series included; without that
+    column the series is taken as the whole history.
+    """
+    if "n_candles" not in series.columns:
+        series = series.withColumn("n_candles", F.count(F.lit(1)).over(Window.partitionBy("market")))
+    fitted = series.select("market", "reg_date", "z", "n_candles").where(F.col("z").isNotNull()) \
         .groupBy("market").applyInPandas(lambda pdf: _fit_group(pdf, min_rows), FIT_SCHEMA)
     return fitted.withColumn("regime_prob", F.when(~F.isnan("regime_prob"), F.col("regime_prob")))
 

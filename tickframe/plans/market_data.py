@@ -17,7 +17,7 @@ from tickframe.sources.accounts import ACCOUNT_COLUMNS, load_accounts, typed_bal
 from tickframe.sources.catalog import market_catalog as catalog
 from tickframe.sources.market_caps import MARKET_CAP_COLUMNS
 from tickframe.sources.schemas import CANDLE_COLUMNS
-from tickframe.sources.sentiment import (SENTIMENT_COLUMNS, load_sentiment_history,
+from tickframe.sources.sentiment import (SENTIMENT_COLUMNS, live_readings, load_sentiment_history, merge_readings,
                                          sentiment_levels)
 from tickframe.sources.store import (append, append_new, overwrite_partitions, read_table,
                                      replace_slices, run_stamp, stage)
@@ -195,12 +195,10 @@ def market_cap_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_load(spark: SparkSession, root: str) -> DataFrame:
-    """Live sentiment, one reading per Seoul date, replaced by date and read back."""
+    """Live sentiment, one reading per Seoul date, merged by date and read back."""
     path = run_dir(spark, "sentiment")
-    rows = stage(Inputs(spark, root).sentiment().withColumns({
-        "update_dt": run_stamp(), "reg_month": F.trunc("reg_date", "month")}))
-    # One row per date: dates are replaced inside month partitions, not one file per day.
-    replace_slices(spark, path, rows, rows.select("reg_month", "reg_date"), ["reg_month"])
+    merge_readings(spark, path, live_readings(Inputs(spark, root).feed("sentiment_feed")).withColumn(
+        "update_dt", run_stamp()))
     return spark.read.parquet(path).select(*SENTIMENT_COLUMNS)
 
 

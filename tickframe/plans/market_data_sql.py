@@ -114,7 +114,7 @@ PREMIUM_CTE = """snap AS (
   FROM pair_quote_feed),
 prem AS (
   SELECT *, (local_price - base_price) / base_price * 100 AS diff_per FROM snap
-  WHERE base_price IS NOT NULL AND base_price <> 0 AND local_price IS NOT NULL),
+  WHERE base_price IS NOT NULL AND base_price <> 0 AND local_price <> 0),
 hourly AS (
   SELECT CAST(timezone('Asia/Seoul', fetched_at) AS DATE) AS reg_date,
          CAST(hour(timezone('Asia/Seoul', fetched_at)) AS INTEGER) AS reg_hour,

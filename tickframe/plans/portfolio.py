@@ -17,6 +17,7 @@ from tickframe.plans.inputs import AS_OF, Inputs
 from tickframe.plans.universe import rsi_fifths
 from tickframe.session import run_dir
 from tickframe.sources.accounts import daily_snapshots
+from tickframe.sources.journal import first_per_uuid
 from tickframe.sources.store import overwrite_partitions, run_stamp, stage
 
 
@@ -85,15 +86,17 @@ def rebalance_plan(spark: SparkSession, root: str, as_of=AS_OF, expire_range: in
 
     Signals come from the return model fitted for D.  Buys are budgeted from
     the cash in the latest balance snapshot; sells are at market, so their
-    proceeds are not known when the plan is made.
+    proceeds are not known when the plan is made.  Signal sells take what the
+    expiry sells leave of a balance.
     """
     inp = Inputs(spark, root)
     accounts = stage(inp.accounts())
     sig = stage(signals(inp, as_of))
     expired = lg.expired_volume(lg.fifo_open_lots(inp.trades()), as_of, expire_range)
+    expiry = stage(od.expiry_plan(expired, accounts).select(*od.PLAN_COLUMNS))
     parts = [
-        od.expiry_plan(expired, accounts).select(*od.PLAN_COLUMNS).withColumn("phase", F.lit("expiry")),
-        od.sell_plan(accounts, sig.where("is_short")).withColumn("phase", F.lit("sell")),
+        expiry.withColumn("phase", F.lit("expiry")),
+        od.sell_plan(od.after_sells(accounts, expiry), sig.where("is_short")).withColumn("phase", F.lit("sell")),
         od.buy_plan(accounts, sig.where("is_long"), as_of).withColumn("phase", F.lit("buy")),
     ]
     plan = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -120,8 +123,7 @@ def regime_mode_fill(spark: SparkSession, root: str) -> DataFrame:
 def markov_regime(spark: SparkSession, root: str) -> DataFrame:
     """Two-state Markov-switching regime per market and date of the candles table."""
     panel = ind.indicator_panel(Inputs(spark, root).candles())
-    complete = ind.gross_return(panel).dropna(subset=ind.PANEL_COLUMNS)
-    probs = rg.regime_probabilities(ind.zscore_within(complete, "ret", "z"))
+    probs = rg.regime_probabilities(ind.standardised_returns(panel))
     out = rg.threshold_regime(probs, "regime_prob")
     return panel.select("reg_date", "market").join(out, ["market", "reg_date"], "left") \
         .select("reg_date", "market", "regime_prob", "regime")
@@ -158,4 +160,4 @@ def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
 def win_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of closed sells priced above the average cost of earlier buys, per account."""
     inp = Inputs(spark, root)
-    return mt.win_rate(inp.trades(), mt.execution_prices(inp.feed("trade_journal")))
+    return mt.win_rate(inp.trades(), mt.execution_prices(first_per_uuid(inp.feed("trade_journal"))))

@@ -13,6 +13,11 @@ MARKET_CAP_COLUMNS = ["reg_date", "id", "symbol", "market_cap", "tags", "platfor
                       "total_supply", "circulating_supply", "last_updated"]
 
 
+#: The largest by these columns is a listing's newest version.
+VERSION_ORDER = ["fetched_at", "market_cap", "symbol", "last_updated", "total_supply",
+                 "circulating_supply", "platform"]
+
+
 def load_market_caps(listings: DataFrame, currency: str = "USD") -> DataFrame:
     """Flatten listing snapshots into the market_caps table.
 
@@ -34,7 +39,5 @@ def load_market_caps(listings: DataFrame, currency: str = "USD") -> DataFrame:
         "fetched_at",
     )
     payload = [c for c in MARKET_CAP_COLUMNS if c not in ("reg_date", "id")]
-    order = ["fetched_at", "market_cap", "symbol", "last_updated", "total_supply",
-             "circulating_supply", "platform"]
-    return latest_versions(rows, ["reg_date", "id"], order, payload) \
+    return latest_versions(rows, ["reg_date", "id"], VERSION_ORDER, payload) \
         .select(*MARKET_CAP_COLUMNS)

@@ -38,8 +38,7 @@ def snapshot_premium(quotes: DataFrame, base=(BASE_VENUE, BASE_PAIR),
     )
     diff = safe_div(F.col("local_price") - F.col("base_price"), F.col("base_price")) * 100.0
     out = out.withColumn("diff_per", diff)
-    return out.where(F.col("diff_per").isNotNull() & (F.col("base_price") != 0)
-                     & F.col("local_price").isNotNull())
+    return out.where(F.col("diff_per").isNotNull() & (F.col("base_price") != 0) & (F.col("local_price") != 0))
 
 
 def hourly_premium(snapshots: DataFrame) -> DataFrame:

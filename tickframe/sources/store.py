@@ -29,7 +29,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         df = spark.read.parquet(path)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
