@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.common import read_table, spaced_words, word_count
+from tickframe.llm.common import read_table, spaced_words, staged, word_count
 
 GRAM = 2
 #: Phrases that count wherever they stand word for word.
@@ -63,6 +63,7 @@ def license_places(spark: SparkSession, docs: DataFrame, phrases: dict[str, str]
                  .groupBy(*where, (F.col("pos") - F.col("place")).alias("diagonal"))
                  .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("votes"),
                       F.min("pos").alias("at"), F.max("pos").alias("last")))
+    diagonals = staged(spark, diagonals.where("bit_count(votes) >= least(n_grams, 2)"), "license-votes")  # read twice
     whole = (diagonals.where("exact and bit_count(votes) = n_grams")
              .select("doc_id", "text_hash", "label", "exact", F.col("diagonal").alias("at"), F.lit(1.0).alias("share")))
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
