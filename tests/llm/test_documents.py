@@ -6,6 +6,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 import sentencepiece
 
@@ -44,12 +46,21 @@ def test_token_counts_equal_the_tokenizer(spark, docs):
     assert got == Counter((r[0], len((r[1] or "").encode()), len(model.encode(r[1] or ""))) for r in _rows())
 
 
-def test_common_words_are_counted_in_every_block(spark, docs, monkeypatch):
-    monkeypatch.setattr(tokens, "COMMON_DOCS", 1)
-    monkeypatch.setattr(tokens, "SUM_ENTRIES", 3)
-    whole = {(r.doc_id, r.n_tokens) for r in tokens.count_tokens(spark, docs).collect()}
-    monkeypatch.undo()
-    assert whole == {(r.doc_id, r.n_tokens) for r in tokens.count_tokens(spark, docs).collect()}
+@pytest.mark.parametrize("limits", [{"BLOCK_CHARS": 100}, {"BLOCK_ROWS": 1}, {"BLOCK_ROWS": 2}])
+def test_token_counts_do_not_depend_on_blocks(spark, docs, limits):
+    model = sentencepiece.SentencePieceProcessor(model_file=tokens.default_vocabulary())
+    rows = [pa.RecordBatch.from_pylist([{"row": i, "text": r[1], "n_chars": len(r[1] or ""), "doc_id": r[0], "n_bytes": 0}
+                                        for i, r in part]) for part in (list(enumerate(_rows()))[:7], list(enumerate(_rows()))[7:])]
+    with pytest.MonkeyPatch.context() as patch:
+        for name, value in limits.items():
+            patch.setattr(tokens, name, value)
+        words = pa.Table.from_batches(tokens._words(iter(rows))).sort_by("word").combine_chunks().to_batches()
+        encoded = pa.Table.from_batches(tokens._encoded(model.serialized_model_proto())(iter(words)))
+        blocks = list(tokens._frequencies(iter(rows)))
+    assert len(blocks) > 1
+    got = [x for b in blocks for x in tokens._summed(
+        pa.Table.from_batches([b]), encoded.filter(pa.compute.field("block") == b["block"][0]))["n_tokens"].to_pylist()]
+    assert got == [len(model.encode(r[1] or "")) for r in _rows()]
 
 
 def test_near_duplicate_groups_equal_all_pairs(spark, docs):

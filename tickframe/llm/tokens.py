@@ -3,8 +3,9 @@
 A subword vocabulary whose pieces hold white space only at their start never
 merges across the gap before a word, so a text's token count is the sum over
 its pre-tokens (a word with the spaces before it, or a line break).  Pre-tokens
-repeat heavily: the documents' pre-token frequencies are brought together by
-pre-token, where each distinct one is encoded once for all documents that hold it.
+repeat heavily, so each distinct one is encoded once.  The piece counts go back to
+the blocks of documents they came from and meet the pre-token frequencies there,
+so every document is summed in one place.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,8 @@ from tickframe.llm.common import read_table
 TOKEN_LIMIT = 4096
 #: A pre-token: spaces and what follows up to the next space or line break, a line break, or trailing spaces.
 PRE_TOKEN = re.compile("[ ▁]*[^ ▁\n]+|\n|[ ▁]+")
-BLOCK_CHARS = 1 << 25
-#: A word in more documents of a block is counted once a block, so that no task gets all of its rows.
-COMMON_DOCS = 256
-#: Entries summed at once; each is a document's frequency of a word.
-SUM_ENTRIES = 1 << 20
+#: Documents handled together: up to so many characters, the last text whole, and so many rows.
+BLOCK_CHARS, BLOCK_ROWS = 1 << 25, 1 << 16
 
 
 def default_vocabulary() -> str:
@@ -45,42 +44,59 @@ def check_vocabulary(path: str) -> None:
         raise ValueError(f"token counts of {path} are not sums over words")
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in blocks of bounded size; the first column names a block by its first row."""
+    held, chars = [], 0
+    for batch in batches:
+        start = 0
+        for i, n in enumerate(batch.column("n_chars").to_pylist()):
+            if chars > BLOCK_CHARS or sum(map(len, held)) + i - start == BLOCK_ROWS:
+                yield pa.Table.from_batches([*held, batch.slice(start, i - start)])
+                held, chars, start = [], 0, i
+            chars += n
+        held.append(batch.slice(start))
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
+def _pre_tokens(block: pa.Table) -> Iterator[list[str]]:
+    """The pre-tokens of each text in order."""
+    return (PRE_TOKEN.findall(" " + text) if (text := x.as_py()) else [] for x in block["text"])
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct pre-tokens of each block, numbered as they first appear."""
+    for block in _blocks(batches):
+        words = list(dict.fromkeys(chain.from_iterable(_pre_tokens(block))))
+        yield pa.RecordBatch.from_arrays([pa.array([block["row"][0].as_py()] * len(words), pa.int64()),
+                                          pa.array(range(len(words)), pa.int32()), pa.array(words, pa.string())],
+                                         ["block", "at", "word"])
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pre-tokens of a block of documents, each with the documents that hold it and how often.
+    """One row per block: its documents, and for each pre-token, as ``_words`` numbers them, who holds it how often.
 
-    ``docs`` holds 16-bit row numbers counted from ``base``, ``times`` as many
-    8-bit frequencies; a larger frequency takes several entries.
+    ``held`` has the number of entries of each pre-token, ``docs`` the place in the
+    block and ``times`` the frequency of each entry; one above 255 takes several.
     """
-    def block() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(where)), pa.array([base] * len(where), pa.int64()),
-             pa.array([np.array(x[::2], np.uint16).tobytes() for x in where.values()], pa.binary()),
-             pa.array([bytes(x[1::2]) for x in where.values()], pa.binary())],
-            ["word", "base", "docs", "times"])
-
-    where: dict[str, list[int]] = defaultdict(list)
-    base, chars = -1, 0
-    for batch in batches:
-        for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            if base < 0 or chars > BLOCK_CHARS or row - base > 65535:
-                if where:
-                    yield block()
-                where.clear()
-                base, chars = row, 0
-            text = text.as_py()
-            if not text:
-                continue
-            chars += len(text)
+    for block in _blocks(batches):
+        where: dict[str, list[int]] = defaultdict(list)
+        for doc, words in enumerate(_pre_tokens(block)):
             counts: dict[str, int] = {}
-            for word in PRE_TOKEN.findall(" " + text):
+            for word in words:
                 counts[word] = counts.get(word, 0) + 1
             for word, n in counts.items():
                 while n > 255:
-                    where[word] += (row - base, 255)
+                    where[word] += (doc, 255)
                     n -= 255
-                where[word] += (row - base, n)
-    if where:
-        yield block()
+                where[word] += (doc, n)
+        held = np.fromiter((len(x) // 2 for x in where.values()), np.uint32, len(where))
+        entries = np.fromiter(chain.from_iterable(where.values()), np.uint16, 2 * int(held.sum()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block["row"][0].as_py()], pa.int64()),
+             *(pa.ListArray.from_arrays([0, len(block)], block[c].combine_chunks()) for c in ("doc_id", "n_bytes")),
+             *(pa.array([x.tobytes()], pa.binary()) for x in (held, entries[::2], entries[1::2].astype(np.uint8)))],
+            ["block", "doc_ids", "n_bytes", "held", "docs", "times"])
 
 
 def _piece_counts(model: sentencepiece.SentencePieceProcessor, words: list[str]) -> np.ndarray:
@@ -95,35 +111,38 @@ def _piece_counts(model: sentencepiece.SentencePieceProcessor, words: list[str])
     return np.array([len(x) - 2 * b or 1 for x, b in zip(found, bare)], np.int64)
 
 
-def _sums(vocabulary: bytes):
-    """Tokens that runs of equal words, encoded once each, add to the documents that hold them."""
-    def total(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        rows, tokens = (np.concatenate(x) for x in zip(*held))
-        row, at = np.unique(rows, return_inverse=True)
-        return pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.bincount(at, tokens).astype(np.int64))],
-                                          ["row", "n_tokens"])
-
+def _encoded(vocabulary: bytes):
+    """Piece counts of pre-tokens sorted by text, each encoded once, packed by the block they go back to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
-        held, size = [], 0
         for batch in batches:
             if not len(batch):
                 continue
-            words = batch.column(0).dictionary_encode()
-            pieces = _piece_counts(model, words.dictionary.to_pylist())[words.indices.to_numpy()]
-            docs = [np.frombuffer(x.as_py(), np.uint16) for x in batch.column(2)]
-            times = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in batch.column(3)])
-            each = [len(x) for x in docs]
-            held.append((np.repeat(batch.column(1).to_numpy(), each) + np.concatenate(docs), times * np.repeat(pieces, each)))
-            size += len(times)
-            if size > SUM_ENTRIES:
-                yield total(held)
-                held, size = [], 0
-        if held:
-            yield total(held)
+            words = batch.column("word").dictionary_encode()
+            pieces = _piece_counts(model, words.dictionary.to_pylist())[words.indices.to_numpy()].astype(np.uint32)
+            block, at = batch.column("block").to_numpy(), batch.column("at").to_numpy()
+            order = np.argsort(block, kind="stable")
+            blocks, starts = np.unique(block[order], return_index=True)
+            packed = ([x.tobytes() for x in np.split(values[order], starts[1:])] for values in (at, pieces))
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), *(pa.array(x, pa.binary()) for x in packed)],
+                                             ["block", "at", "pieces"])
     return run
 
 
+def _summed(block: pa.Table, encoded: pa.Table) -> pa.Table:
+    """Tokens of a block's documents: frequencies times piece counts."""
+    def unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+    held = unpacked(block, "held", np.uint32)
+    pieces = np.zeros(len(held), np.int64)
+    pieces[unpacked(encoded, "at", np.int32)] = unpacked(encoded, "pieces", np.uint32)
+    doc_ids, n_bytes = (block[c].combine_chunks().flatten() for c in ("doc_ids", "n_bytes"))
+    tokens = np.bincount(unpacked(block, "docs", np.uint16), unpacked(block, "times", np.uint8) * np.repeat(pieces, held),
+                         len(doc_ids))
+    return pa.table({"doc_id": doc_ids, "n_bytes": n_bytes, "n_tokens": tokens.astype(np.int64)})
+
+
 def count_tokens(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None,
                  limit: int = TOKEN_LIMIT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``, ``over_limit``.
@@ -136,16 +155,18 @@ def count_tokens(spark: SparkSession, docs: DataFrame, vocabulary: str | None =
     check_vocabulary(path)
     with open(path, "rb") as file:
         model = file.read()
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    held = rows.select("row", "text").mapInArrow(_frequencies, "word string, base long, docs binary, times binary")
-    common = F.when(F.length("times") > COMMON_DOCS, F.col("base"))
-    sums = (held.repartition("word", common).sortWithinPartitions("word")
-            .mapInArrow(_sums(model), "row long, n_tokens long"))
-    sizes = rows.select("row", F.lit(0).cast("long").alias("n_tokens"), "doc_id",
-                        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return (sizes.unionByName(sums, allowMissingColumns=True).groupBy("row")
-            .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
-            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "text",
+                       F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), "doc_id",
+                       F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    encoded = (rows.select("row", "text", "n_chars").mapInArrow(_words, "block long, at int, word string")
+               .repartition("word").sortWithinPartitions("word")
+               .mapInArrow(_encoded(model), "block long, at binary, pieces binary"))
+    blocks = rows.mapInArrow(_frequencies, f"block long, doc_ids array<{id_type}>, n_bytes array<long>, "
+                                           "held binary, docs binary, times binary")
+    return (blocks.groupBy("block").cogroup(encoded.groupBy("block"))
+            .applyInArrow(_summed, f"doc_id {id_type}, n_bytes long, n_tokens long")
+            .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
