@@ -124,7 +124,7 @@ def test_language_and_toxicity_learn_planted_texts(spark):
     rng = np.random.default_rng(2)
     lists = {"xx": "lorem dolor ipsum amet tempor magna".split(), "yy": "kivi talo puu joki meri saari".split()}
     rows = [(i, " ".join([*rng.choice(lists[k], 20), *(["zorgblat"] if i % 5 == 0 else [])]), k)
-            for i in range(300) for k in [("xx", "yy")[i % 2]]] + [(900, None, "xx"), (901, "12 !", "yy")]
+            for i in range(300) for k in [("xx", "yy")[i % 2]]] + [(900, None, "xx"), (901, "12 ½ !", "yy")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r for r in language.predict_languages(spark, docs).collect()}
     assert all(got[i].lang_pred == k for i, _, k in rows[:300]) and got[900].lang_pred == got[901].lang_pred == "und"

@@ -36,7 +36,7 @@ _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 def gram_hashes(text: str | None) -> np.ndarray:
     """Hashes of the n-grams of a text's lower-cased words, each word between spaces."""
     letters = _NO_LETTERS.sub(" ", text or "").strip().lower()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # fractions and the like are word characters, too
         return np.empty(0, np.uint64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     found = []
