@@ -8,11 +8,15 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tickframe.operators import orders
 from tickframe.operators.metrics import execution_prices, win_rate
 from tickframe.operators.regime import regime_probabilities
+from tickframe.operators.universe import drop_outlier_symbols
+from tickframe.plans.market_data import load_premium
+from tickframe.plans.storage import write_rows
 from tickframe.session import run_dir
 from tickframe.sources.accounts import load_accounts
 from tickframe.sources.journal import extract_trades, first_per_uuid
@@ -39,11 +43,41 @@ def test_signal_sells_take_what_expiry_sells_leave(spark):
 @pytest.mark.parametrize("base, local, rows", [(100.0, 110.0, 1), (100.0, 0.0, 0), (0.0, 110.0, 0), (100.0, None, 0)])
 def test_a_missing_or_zero_price_gives_no_premium_and_no_alert(spark, base, local, rows):
     pairs = [("Binance", "BTC/USDT", base, 1.0), ("Bithumb", "BTC/KRW", local, 1.0), ("Upbit", "BTC/KRW", local, 1.0)]
-    quotes = spark.createDataFrame([(1, "btc", NOW, pairs)], FEEDS["pair_quote_feed"])
+    quotes = spark.createDataFrame([(1, "btc", pairs, NOW)], FEEDS["pair_quote_feed"])
     premium = snapshot_premium(quotes)
     assert premium.count() == rows and premium_alerts(premium).count() == rows
 
 
+def test_alerts_and_hours_survive_later_loads(spark):
+    def quotes(*snapshots):
+        return spark.createDataFrame(
+            [(i, "btc", [("Binance", "BTC/USDT", 100.0, 1.0), ("Bithumb", "BTC/KRW", local, 1.0), ("Upbit", "BTC/KRW", local, 1.0)],
+              NOW + dt.timedelta(hours=i)) for i, local in snapshots],
+            FEEDS["pair_quote_feed"])
+    premium, alerts = run_dir(spark, "premium"), run_dir(spark, "alerts")
+    for batch in ([(1, 110.0), (2, 100.0)], [(3, 120.0)], [(3, 120.0)], [(1, 101.0)]):
+        load_premium(spark, quotes(*batch), premium, alerts)
+    assert spark.read.parquet(premium).count() == 3
+    assert [r.snapshot_id for r in spark.read.parquet(alerts).collect()] == [3]  # the first was corrected
+
+
+def test_write_modes_append_replace_and_refuse(spark):
+    path, rows = run_dir(spark, "modes"), spark.range(3)
+    for mode, total in (("errorifexists", 3), ("append", 6), ("overwrite", 3)):
+        write_rows(rows, path, mode)
+        assert spark.read.parquet(path).count() == total
+    with pytest.raises(AnalysisException):
+        write_rows(rows, path, "errorifexists")
+
+
+def test_outlier_symbols_leave_only_the_days_before(spark):
+    days = [dt.date(2024, 5, 1), dt.date(2024, 5, 2), None]
+    universe = spark.createDataFrame([(d, s) for d in days for s in ("A", "B", None)], "reg_date date, symbol string")
+    outliers = spark.createDataFrame([("A",), ("A",), (None,)], "symbol string")
+    left = {tuple(r) for r in drop_outlier_symbols(universe, outliers, "2024-05-02").collect()}
+    assert left == {(d, s) for d in days for s in ("A", "B", None)} - {(days[0], "A")}
+
+
 def test_win_rate_counts_a_repeated_order_once(spark):
     def order(uuid, kind, hour, price, day=1):
         detail = (f'{{"created_at": "2024-05-0{day}T{hour:02d}:00:00+09:00", "executed_volume": "1",'

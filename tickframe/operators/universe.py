@@ -82,11 +82,9 @@ def approx_cap_quantiles(caps: DataFrame, q: float = 0.005, accuracy: int = 10_0
 
 def drop_outlier_symbols(universe: DataFrame, outliers: DataFrame, as_of) -> DataFrame:
     """Remove outlier symbols from training rows (before D); rows on or after D stay."""
-    d = F.lit(_day(as_of))
-    train = universe.where(F.col("reg_date") < d).join(
-        outliers.select("symbol").where(F.col("symbol").isNotNull()), "symbol", "left_anti")
-    return train.unionByName(universe.where(~(F.col("reg_date") < d)
-                                            | F.col("reg_date").isNull()))
+    found = outliers.select(F.col("symbol").alias("_outlier"))
+    return universe.join(found, (F.col("symbol") == F.col("_outlier"))
+                         & (F.col("reg_date") < F.lit(_day(as_of))), "left_anti")
 
 
 def top_by_cap(caps: DataFrame, k: int = 5000) -> DataFrame:

@@ -243,21 +243,27 @@ def sentiment_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # -- venue premium -------------------------------------------------------------
 
-def venue_premium_load(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly premium replaced by (reg_date, reg_hour) slices; alert snapshots written alongside."""
-    snaps = qt.snapshot_premium(Inputs(spark, root).feed("pair_quote_feed"))
+def load_premium(spark: SparkSession, quotes: DataFrame, premium: str, alerts: str) -> None:
+    """Load quote snapshots into the stored hourly premium and alert tables.
+
+    The hours and alert snapshots that ``quotes`` holds are replaced, everything
+    stored earlier stays.  Both tables are cut by month: at one row an hour, day
+    folders would be small files.  The month is part of the slice keys, so only
+    the months touched are searched for rows to replace.
+    """
+    snaps = qt.snapshot_premium(quotes)
     hourly = stage(qt.hourly_premium(snaps).withColumns({
         "update_dt": run_stamp(), "reg_month": F.trunc("reg_date", "month")}))
-    path, alerts = run_dir(spark, "venue-premium"), run_dir(spark, "premium-alerts")
-    # Hour slices are replaced inside month partitions: at one row per hour, day
-    # (let alone hour) folders would hold a few dozen rows each, all small files.
-    # The month is a function of the date, so naming it in the keys lets the
-    # search for replaced rows prune to the touched months.
-    replace_slices(spark, path, hourly, hourly.select("reg_month", "reg_date", "reg_hour"),
-                   ["reg_month"])
-    month = F.trunc(local_date("observed_at"), "month")
-    overwrite_partitions(qt.premium_alerts(snaps).withColumn("reg_month", month),
-                         alerts, ["reg_month"])
+    replace_slices(spark, premium, hourly, hourly.select("reg_month", "reg_date", "reg_hour"), ["reg_month"])
+    found = stage(qt.premium_alerts(snaps).withColumn("reg_month", F.trunc(local_date("observed_at"), "month")))
+    seen = quotes.select(F.trunc(local_date("fetched_at"), "month").alias("reg_month"), "snapshot_id")
+    replace_slices(spark, alerts, found, seen, ["reg_month"])
+
+
+def venue_premium_load(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly premium of the whole quote feed, loaded into a new table with its alerts alongside."""
+    path = run_dir(spark, "venue-premium")
+    load_premium(spark, Inputs(spark, root).feed("pair_quote_feed"), path, run_dir(spark, "premium-alerts"))
     return spark.read.parquet(path).select(*qt.PREMIUM_COLUMNS)
 
 

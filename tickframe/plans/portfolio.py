@@ -132,11 +132,12 @@ def markov_regime(spark: SparkSession, root: str) -> DataFrame:
 def _values(inp: Inputs) -> DataFrame:
     """Daily account values; closes are read only over the snapshots' date span.
 
-    The span is two scalars of a partial aggregate; it bounds the candle scan
+    The span is two scalars over the raw fetch times; it bounds the candle scan
     so candles outside the balance history are neither read nor deduplicated.
     """
-    daily = daily_snapshots(inp.feed("account_balances"), local_date("fetched_at"))
-    lo, hi = daily.agg(F.min("reg_date"), F.max("reg_date")).first()
+    balances, day = inp.feed("account_balances"), local_date("fetched_at")
+    daily = daily_snapshots(balances, day)
+    lo, hi = balances.agg(F.min(day), F.max(day)).first()
     if lo is None:
         return mt.portfolio_value(daily, inp.candles())
     return mt.portfolio_value(daily, inp.candles(lo, hi))

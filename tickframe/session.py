@@ -10,17 +10,17 @@ from pyspark.sql import SparkSession
 LOCAL_ZONE = "Asia/Seoul"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "tickframe", extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time, and skew-join splitting handles a hot market or account.  The session
+    time, and skew-join splitting handles a hot market or account.  The number
+    of shuffle partitions is the cluster's unless given.  The session
     clock is pinned to UTC; every local-time value is converted explicitly.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,7 +30,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         # Daily tables have many small date partitions; list them on the driver
         # instead of launching one listing task per folder.
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
+        # Top-k rankings of up to this size are cut in each task before the shuffle.
+        .config("spark.sql.optimizer.windowGroupLimitThreshold", "10000")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

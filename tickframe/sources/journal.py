@@ -20,9 +20,9 @@ JOURNAL_COLUMNS = ["uuid", "type", "market", "account_id", "data"]
 
 def first_per_uuid(journal: DataFrame) -> DataFrame:
     """One journal row per uuid: the earliest written (ties: the smaller detail text)."""
-    winner = F.min_by(F.struct("type", "market", "account_id", "data", "update_dt"),
-                      F.struct("update_dt", "data", "type", "market", "account_id")).alias("_w")
-    return journal.groupBy("uuid").agg(winner).select("uuid", "_w.*")
+    winner = F.min(F.struct("update_dt", "data", "type", "market", "account_id")).alias("_w")
+    return journal.groupBy("uuid").agg(winner).select(
+        "uuid", "_w.type", "_w.market", "_w.account_id", "_w.data", "_w.update_dt")
 
 
 def extract_trades(journal: DataFrame) -> DataFrame:
