@@ -13,6 +13,9 @@ from tickframe.llm.main_text import extract_text
     ("<html><body><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>Some <b>bold</b>\n text<br>here</p></article>"
      "<div class='ad'>Buy</div><footer>End</footer></body></html>", "A & B Some bold text here"),
     ("<body><div><p>One<p>Two<ul><li>x<li>y</ul></div><div class=comments><p>Nice!</p></div>", "One Two x y"),
+    ("<html class=has-widget><body class='right-sidebar'><main class='content no-sidebar' id=header><article class='post share'><p>All of it</p>"
+     "</article></main><div class=sidebar><p>Links</p></div>", "All of it"),
+    ("<body><div class=has-sidebar><main><p>All of it</p></main><p>Links</p></div>", "All of it"),
     ("plain text", "plain text"), ("", ""), (None, ""), ("<script>var a = '<p>no</p>'</script>", ""),
 ])
 def test_main_text_of_a_page(spark, html, text):

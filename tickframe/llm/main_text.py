@@ -32,6 +32,8 @@ ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices popup promo
     related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Elements that hold the page or its article: their class and id words tell of the layout around them.
+PAGE_TAGS = frozenset("html body main article".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -42,9 +44,9 @@ def _is_aside(tag: str, attributes: str) -> bool:
         return True
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values).lower()
-        if name.lower() == "role" and value in ASIDE_ROLES or value == "header":
+        if name.lower() == "role" and value in ASIDE_ROLES or value == "header" and tag not in PAGE_TAGS:
             return True
-        if name.lower() != "role" and ASIDE_WORDS.intersection(re.split(r"[^a-z0-9]+", value)):
+        if name.lower() != "role" and tag not in PAGE_TAGS and ASIDE_WORDS.intersection(re.split(r"[^a-z0-9]+", value)):
             return True
     return False
 
@@ -91,7 +93,7 @@ class _Page:
         parent = self.open[-1]
         self.tags.append(name)
         self.parents.append(parent)
-        self.aside.append(self.aside[parent] or _is_aside(name, attributes))
+        self.aside.append(_is_aside(name, attributes) or self.aside[parent] and name != "main")
         self.linked.append(self.linked[parent] or name == "a")
         self.own.append(0)
         self.linked_chars.append(0)
