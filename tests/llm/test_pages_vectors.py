@@ -16,6 +16,8 @@ from tickframe.llm.main_text import extract_text
     ("<html class=has-widget><body class='right-sidebar'><main class='content no-sidebar' id=header><article class='post share'><p>All of it</p>"
      "</article></main><div class=sidebar><p>Links</p></div>", "All of it"),
     ("<body><div class=has-sidebar><main><p>All of it</p></main><p>Links</p></div>", "All of it"),
+    ("<body><div><a href=/>Home</a> <a href=/b>News</a></div><h1>Title</h1><section><p>A long first part that goes on for a while<p>and then has more of it to read</section>"
+     "<section><p>Short</section><div>(c) us</div></body>", "Title A long first part that goes on for a while and then has more of it to read Short"),
     ("plain text", "plain text"), ("", ""), (None, ""), ("<script>var a = '<p>no</p>'</script>", ""),
 ])
 def test_main_text_of_a_page(spark, html, text):

@@ -2,7 +2,8 @@
 
 Menus, adverts and footers have many tags and links for little text.  Each DOM
 node's density is its characters outside links per tag; the container whose
-children's densities sum highest holds the article.
+children's densities sum highest holds the article, or its largest part: blocks
+beside it up to the body belong to it too, unless they are menus or stray lines.
 """
 
 from __future__ import annotations
@@ -120,14 +121,20 @@ class _Page:
             if name in INLINE and tag not in INLINE:
                 return
 
-    def article(self) -> int:
-        """The container with the largest sum of child densities, widened while its surroundings are as dense
-        as the whole body."""
+    def beside_article(self) -> set[int]:
+        """The blocks that are not part of the article, apart from asides.
+
+        The container with the largest sum of child densities is widened while its surroundings are as dense as
+        the whole body.  Of the blocks around it, those with more text outside links than inside stay if they hold
+        paragraphs or the like, or are as dense as the body.
+        """
         n = len(self.tags)
         chars, links, count = self.own[:], self.linked_chars[:], [1] * n
+        running = [tag in TEXT_BLOCKS for tag in self.tags]
         for i in range(n - 1, 0, -1):
             for total in (chars, links, count):
                 total[self.parents[i]] += total[i]
+            running[self.parents[i]] |= running[i] and not self.aside[i]
         density = [(c - k) / t for c, k, t in zip(chars, links, count)]
         sums = [float(x) for x in self.own]
         for i in range(1, n):
@@ -137,19 +144,24 @@ class _Page:
         body = next((i for i in holders if self.tags[i] == "body"), 0)
         while best not in (body, 0) and self.parents[best] not in (body, 0) and density[self.parents[best]] >= density[body]:
             best = self.parents[best]
-        return best
-
-    def text_of(self, root: int) -> str:
-        inside = [False] * len(self.tags)
-        for i in range(root, len(self.tags)):
-            inside[i] = i == root or inside[self.parents[i]]
+        article, around = best, set()
+        while best:
+            best = self.parents[best]
+            around.add(best)
+        return {i for i in range(1, n) if self.parents[i] in around and i not in around and i != article and not (
+            chars[i] > 2 * links[i] and (running[i] or self.tags[i] in INLINE or density[i] >= density[body]))}
+
+    def text(self) -> str:
+        left_out = self.beside_article()
+        inside = [True] * len(self.tags)
+        for i in range(1, len(self.tags)):
+            inside[i] = inside[self.parents[i]] and i not in left_out
         return " ".join("".join(text for node, text in self.texts if inside[node] and not self.aside[node]).split())
 
 
 def main_text(source: str | None) -> str:
     """The article of one page; empty for a null, empty or text-free page."""
-    page = _Page(source or "")
-    return page.text_of(page.article())
+    return _Page(source or "").text()
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
