@@ -133,6 +133,16 @@ def test_language_and_toxicity_learn_planted_texts(spark):
     assert toxic == {i: int(i < 300 and i % 5 == 0) for i, *_ in rows}
 
 
+def test_toxicity_learns_a_rare_label_from_a_small_sample(spark):
+    # A made-up word stands for an insult in one document of a hundred.
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join([*rng.choice(WORDS, 12), *(["zorgblat"] if i % 100 == 0 else [])])) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 100 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels, fit_rows=100)
+    assert [i for i, text in rows if model.score(text) >= 0.5] == list(range(0, 4000, 100))
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

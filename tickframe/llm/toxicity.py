@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.common import hash_split, read_table
 
-#: Labelled rows to learn from, picked by hash, and words of each taken for the ordinary dictionary.
+#: Rows of each label to learn from, picked by hash, and words of each taken for the ordinary dictionary.
 FIT_ROWS = 8_000
 ORDINARY_WORDS = 600
 ORDINARY_BYTES, TOXIC_BYTES = 1 << 16, 1 << 11
@@ -99,8 +99,8 @@ class ToxicityModel:
         return self.scores[min(MOST_WINDOWS, sum(map(self.is_toxic, set(words_of(text)))))]
 
 
-def train(rows: list[tuple[str | None, int]]) -> ToxicityModel:
-    """Fit on texts with labels (1: toxic)."""
+def train(rows: list[tuple[str | None, int]], weights: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
+    """Fit on texts with labels (1: toxic); ``weights`` says how many rows each ordinary and each toxic one stands for."""
     texts, n = (Counter(), Counter()), Counter(label for _, label in rows)
     for text, label in rows:
         texts[label].update(set(words_of(text)))
@@ -108,7 +108,7 @@ def train(rows: list[tuple[str | None, int]]) -> ToxicityModel:
     telling = {w for w, k in texts[1].items()
                if k >= least and k * max(n[0], 1) > MIN_RATIO * (texts[0][w] + 0.5) * n[1]}
     if not telling:
-        rate = n[1] / max(1, len(rows))
+        rate = n[1] * weights[1] / max(1.0, n[0] * weights[0] + n[1] * weights[1])
         return ToxicityModel(b"", b"", most_bytes=-1, scores=(rate,) * (MOST_WINDOWS + 1))
     samples = [_marked(w for w in words_of(text) if w in telling) for text, label in rows if label]
     model = ToxicityModel(_trained(ORDINARY_BYTES, [_marked(words_of(t)[:ORDINARY_WORDS]) for t, label in rows if not label]),
@@ -121,28 +121,32 @@ def train(rows: list[tuple[str | None, int]]) -> ToxicityModel:
     def windows(most: int, gain: int) -> list[int]:
         return [min(MOST_WINDOWS, sum(t <= most and o - t >= gain for o, t in found)) for found, _ in held]
 
-    def errors(limits: tuple[int, int]) -> int:
-        return sum((k > 0) != label for k, (_, label) in zip(windows(*limits), held))
+    def errors(limits: tuple[int, int]) -> float:
+        return sum(weights[label] * ((k > 0) != label) for k, (_, label) in zip(windows(*limits), held))
 
     model.most_bytes, model.least_gain = min(((t, g) for t in (3, 4) for g in (1, 2, 3, 4)), key=errors)
     count = Counter(zip(windows(model.most_bytes, model.least_gain), (label for _, label in held)))
-    rates = [(count[k, 1] + 0.5) / (count[k, 0] + count[k, 1] + 1) for k in range(MOST_WINDOWS + 1)]
+    found = [(count[k, 0] * weights[0], count[k, 1] * weights[1]) for k in range(MOST_WINDOWS + 1)]
+    rates = [(toxic + 0.5) / (ordinary + toxic + 1) for ordinary, toxic in found]
     model.scores = tuple(max(rates[:k + 1]) for k in range(len(rates)))
     return model
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0,
                  fit_rows: int = FIT_ROWS) -> ToxicityModel:
-    """Learn from about ``fit_rows`` labelled documents outside the held-out fold, picked by hash.
+    """Learn from about ``fit_rows`` documents of each label outside the held-out fold, picked by hash.
 
-    That sample, whose size does not grow with the input, is all that comes to the driver.
+    A label with fewer is used whole, however rare it is.  That sample, whose size
+    does not grow with the input, is all that comes to the driver.
     """
     marks = labels.where("toxic in (0, 1)").where(hash_split(F.col("doc_id"), folds) != held_out)
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
-    share = min(1.0, fit_rows / max(1, marks.count()))
-    marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = dict(marks.groupBy("_toxic").count().collect())
+    shares = [min(1.0, fit_rows / sizes.get(label, 1)) for label in (0, 1)]
+    share = F.when(F.col("_toxic") == 1, shares[1]).otherwise(shares[0])
+    marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * (1 << 40))
     rows = docs.select("doc_id", "text").join(marks, "doc_id").select("text", "_toxic").collect()
-    return train(sorted(((r[0] or "", int(r[1])) for r in rows)))
+    return train(sorted(((r[0] or "", int(r[1])) for r in rows)), (1 / shares[0], 1 / shares[1]))
 
 
 def _scores(spark: SparkSession, model: ToxicityModel):
