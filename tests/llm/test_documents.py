@@ -133,6 +133,16 @@ def test_language_and_toxicity_learn_planted_texts(spark):
     assert toxic == {i: int(i < 300 and i % 5 == 0) for i, *_ in rows}
 
 
+def test_rare_languages_are_learnt_among_many(spark):
+    # Random letters stand for the words of 70 languages; the first has most of the documents.
+    rng = np.random.default_rng(7)
+    lists = [["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(6)] for _ in range(70)]
+    langs = [0] * 2000 + [k for k in range(1, 70) for _ in range(8)]
+    rows = [(i, " ".join(rng.choice(lists[k], 12)), f"x{k:02}") for i, k in enumerate(langs)]
+    got = language.predict_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), fit_rows=50)
+    assert {r.doc_id: r.lang_pred for r in got.collect()} == {i: lang for i, _, lang in rows}
+
+
 def test_toxicity_learns_a_rare_label_from_a_small_sample(spark):
     # A made-up word stands for an insult in one document of a hundred.
     rng = np.random.default_rng(6)

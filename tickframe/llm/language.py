@@ -2,7 +2,7 @@
 
 Every language has a Bloom filter of its typical n-grams.  The filters share
 their hash functions and are stored side by side, one bit per language in each
-slot, so one lookup returns all languages that may hold an n-gram.  Per
+slot, so one lookup returns up to 63 languages that may hold an n-gram.  Per
 language, the hits of a text's n-grams are counted and the hits expected by
 chance taken off.
 """
@@ -16,15 +16,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.common import hash_split, read_table
 
 GRAM_SIZES = (3, 4)
 SLOT_BITS = 20
-#: Training rows, picked by hash; more add little to n-gram statistics.
-FIT_ROWS = 20_000
+#: Training rows of each language, picked by hash; more add little to n-gram statistics.
+FIT_ROWS = 5_000
+#: Languages whose bits share a long; further ones have longs of their own.
+BLOCK = 63
 #: A language holds an n-gram if its relative frequency there is at least this share of the highest.
 MIN_SHARE = 0.25
 UNDETERMINED = "und"
@@ -58,7 +60,7 @@ def slots_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slots``: one bit per language; ``chance``: each language's share of n-grams that hit by chance."""
+    """``slots``: a row per ``BLOCK`` languages, one bit each; ``chance``: each language's share of n-grams that hit by chance."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
@@ -70,8 +72,8 @@ class LanguageFilters:
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
         first, second = slots_of(grams)
-        held = self.slots[first] & self.slots[second]
-        hits = np.array([np.count_nonzero(held & np.uint64(1 << i)) for i in range(len(self.languages))])
+        held = [block[first] & block[second] for block in self.slots]
+        hits = np.array([np.count_nonzero(held[i // BLOCK] & np.uint64(1 << i % BLOCK)) for i in range(len(self.languages))])
         hits = np.maximum((hits - len(grams) * self.chance) / (1 - self.chance), 0)
         best = int(hits.argmax())
         return self.languages[best], float(hits[best] / hits.sum()) if hits.any() else 0.0
@@ -92,36 +94,40 @@ def _gram_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         slots = np.concatenate(slots_of(batch.column(0).to_numpy().view(np.uint64))).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(np.tile(batch.column(1).to_numpy(), 2))],
-                                         ["slot", "languages"])
+                                         ["slot", "number"])
 
 
 def fit_filters(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageFilters:
-    """Learn from ``text`` and non-null ``lang`` of about ``fit_rows`` rows, picked by the hash of the text.
+    """Learn from ``text`` and non-null ``lang`` of about ``fit_rows`` rows a language, picked by the hash of the text.
 
-    Only the filters, at most one row a slot, come to the driver.
+    A language with fewer rows is used whole, however rare it is.  Only the
+    filters, at most one row a slot and block of languages, come to the driver.
     """
     labelled = labelled.where("lang is not null")
-    languages = {r[0]: r[1] for r in labelled.groupBy("lang").count().orderBy("lang").limit(64).collect()}
-    names = tuple(languages)
-    if len(names) == 64:
-        raise ValueError("the filters hold up to 63 languages")
+    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
+    names = tuple(sizes)
+    slots = np.zeros((-(-len(names) // BLOCK), 1 << SLOT_BITS), np.uint64)
     if not names:
-        return LanguageFilters((), np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(0))
-    share = fit_rows / sum(languages.values())
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1.0, share) * (1 << 20)))
+        return LanguageFilters((), slots, np.zeros(0))
+    spark = labelled.sparkSession
+    limits = spark.createDataFrame([(x, int(min(1.0, fit_rows / n) * (1 << 40))) for x, n in sizes.items()],
+                                   "lang string, below long")
+    picked = (labelled.join(F.broadcast(limits), "lang")  # a row per language
+              .where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("below")))
     counts = (picked.select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
               .groupBy("gram", "lang").agg(F.sum("n").alias("n")))
-    totals = {r[0]: r[1] for r in counts.groupBy("lang").agg(F.sum("n")).collect()}
-    rate = [F.coalesce(F.sum(F.when(F.col("lang") == x, F.col("n"))), F.lit(0)) / float(totals.get(x) or 1) for x in names]
-    grams = counts.groupBy("gram").agg(F.sum("n").alias("n"), F.array(*rate).alias("rates")).where("n > 1")
-    top = F.array_max("rates") * MIN_SHARE
-    held = sum((F.when(F.col("rates")[i] >= top, F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-                for i in range(len(names))), F.lit(0).cast("long"))
-    rows = (grams.select("gram", held.alias("languages")).mapInArrow(_gram_slots, "slot long, languages long")
-            .groupBy("slot").agg(F.bit_or("languages").alias("languages")).toPandas())
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)
-    slots[rows["slot"].to_numpy()] = rows["languages"].to_numpy().astype(np.uint64)
-    full = np.array([np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(names))])
+    totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
+    numbers = spark.createDataFrame([(x, i, float(totals.get(x) or 1)) for i, x in enumerate(names)],
+                                    "lang string, number int, total double")
+    same = Window.partitionBy("gram")
+    held = (counts.join(F.broadcast(numbers), "lang").withColumn("rate", F.col("n") / F.col("total"))
+            .withColumns({"top": F.max("rate").over(same), "everywhere": F.sum("n").over(same)})
+            .where((F.col("everywhere") > 1) & (F.col("rate") >= F.col("top") * MIN_SHARE)))
+    bit = F.expr(f"shiftleft(1L, number % {BLOCK})")
+    rows = (held.select("gram", "number").mapInArrow(_gram_slots, "slot long, number int")
+            .groupBy("slot", F.expr(f"number div {BLOCK}").alias("block")).agg(F.bit_or(bit).alias("languages")).toPandas())
+    slots[rows["block"].to_numpy(), rows["slot"].to_numpy()] = rows["languages"].to_numpy().astype(np.uint64)
+    full = np.array([np.mean(slots[i // BLOCK] >> np.uint64(i % BLOCK) & np.uint64(1)) for i in range(len(names))])
     return LanguageFilters(names, slots, full ** 2)
 
 
@@ -130,7 +136,7 @@ def with_language(spark: SparkSession, docs: DataFrame, filters: LanguageFilters
 
     A null text and one without a letter are ``und`` with score 0.
     """
-    shared = spark.sparkContext.broadcast(filters)  # 8 bytes a slot, whatever the input
+    shared = spark.sparkContext.broadcast(filters)  # 8 bytes a slot and block of languages
 
     @F.pandas_udf("lang_pred string, score double")
     def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
