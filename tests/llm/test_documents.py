@@ -109,6 +109,18 @@ def test_license_phrases_and_changed_notices(spark, docs):
     assert (got[10].n_words, got[10].labels, got[10].score) == (0, "", 0.0)
 
 
+def test_license_names_and_long_passages(spark):
+    long = " ".join(f"w{i}" for i in range(300))
+    changed = " ".join(w + " new" * (i % 20 == 9) for i, w in enumerate(long.split()))
+    texts = {"Distributed under the terms of the MIT license": "mit", "Apache License Version 2.0, January 2004": "apache",
+             next(n for n in licenses.NOTICES if "procurement" in n).upper(): "bsd", "a license to the apache": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in sorted(licenses.license_labels(spark, docs).collect())] == list(texts.values())
+    docs = spark.createDataFrame([(0, f"x {long} y"), (1, changed), (2, long[:len(long) // 2])], "doc_id long, text string")
+    for phrases, notices, found in (({long: "own"}, {}, ["own", "", ""]), ({}, {long: "own"}, ["own", "own", ""])):
+        assert [r.labels for r in sorted(licenses.license_labels(spark, docs, phrases, notices).collect())] == found
+
+
 def test_every_source_meets_its_target(spark, docs):
     rows = mixing.take_words(spark, docs).collect()
     assert sorted(r.taken for r in rows) == sorted(r.taken for r in mixing.take_words(spark, docs).collect())
