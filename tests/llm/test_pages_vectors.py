@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
@@ -39,6 +41,15 @@ def test_longest_rule_decides_and_the_model_judges_the_rest(spark):
     assert [(r.host, r.path) for r in sorted(got)][5:7] == [("", "")] * 2
 
 
+@pytest.mark.parametrize("size", [64, 1000, 5000])
+def test_code_products_round_only_when_scaled(size):
+    rows = np.random.default_rng(9).uniform(0.7, 1, (50, size))
+    tile = vectors.Tile(SimpleNamespace(nodes=np.arange(50).tobytes(), sizes=np.ones(50, np.int64).tobytes(), vectors=rows.tobytes()))
+    codes = tile.codes.astype(np.int64)
+    exact = (codes @ codes.T) * tile.scales[:, None] * tile.scales
+    assert np.abs(vectors.code_products(tile, tile, slice(0, 50)) - exact).max() < 2.5e-7
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))

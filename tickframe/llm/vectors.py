@@ -40,13 +40,21 @@ class Tile:
         self.codes = codes.astype(np.float32 if codes.shape[1] <= 1000 else np.float64)  # whole numbers stay exact
 
 
+def code_products(a: Tile, b: Tile, rows: slice) -> np.ndarray:
+    """Products of the codes of ``rows`` of ``a`` with those of ``b``: exact sums of whole numbers, then scaled."""
+    product = a.codes[rows] @ b.codes.T
+    product *= a.scales[rows, None].astype(product.dtype)
+    product *= b.scales.astype(product.dtype)
+    return product
+
+
 def linked_pairs(a: Tile, b: Tile, min_cosine: float) -> np.ndarray:
     """Whether the cosine of each row of ``a`` with each row of ``b`` is at least ``min_cosine``."""
     linked = np.zeros((len(a.nodes), len(b.nodes)), bool)
     for start in range(0, len(linked), STRIP_ROWS):
         rows = slice(start, start + STRIP_ROWS)
-        # |u.v - u'.v'| <= |u-u'| + |v-v'| + |u-u'||v-v'| for unit u, v and codes u', v'; 1e-5 covers single precision.
-        product = (a.codes[rows] * a.scales[rows, None].astype(np.float32)) @ (b.codes * b.scales[:, None].astype(np.float32)).T
+        # |u.v - u'.v'| <= |u-u'| + |v-v'| + |u-u'||v-v'| for unit u, v and codes u', v'; 1e-5 covers the scaling.
+        product = code_products(a, b, rows)
         widest = a.errors[rows].max() + b.errors.max() + a.errors[rows].max() * b.errors.max() + 1e-5
         i, j = np.nonzero(product >= min_cosine - widest)
         near = product[i, j]
