@@ -165,6 +165,14 @@ def test_toxicity_learns_a_rare_label_from_a_small_sample(spark):
     assert [i for i, text in rows if model.score(text) >= 0.5] == list(range(0, 4000, 100))
 
 
+def test_ordinary_words_are_learnt_from_whole_texts():
+    # Made-up words: one stands for an insult, one comes late in every ordinary text.
+    rng = np.random.default_rng(8)
+    rows = [(" ".join([*rng.choice(WORDS, 700), *["quorvind"] * 20]), 0) for _ in range(40)]
+    model = toxicity.train(rows + [(f"{' '.join(rng.choice(WORDS, 20))} zorgblat", 1) for _ in range(40)])
+    assert b"quorvind" in model.ordinary
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

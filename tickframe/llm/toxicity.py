@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.common import hash_split, read_table
 
-#: Rows of each label to learn from, picked by hash, and words of each taken for the ordinary dictionary.
+#: Rows of each label to learn from, picked by hash.
 FIT_ROWS = 8_000
-ORDINARY_WORDS = 600
 ORDINARY_BYTES, TOXIC_BYTES = 1 << 16, 1 << 11
 #: A word sets toxic text apart if it is in this share of toxic texts and so many times rarer elsewhere.
 MIN_SHARE, MIN_TEXTS, MIN_RATIO = 0.015, 5, 20
@@ -111,7 +110,7 @@ def train(rows: list[tuple[str | None, int]], weights: tuple[float, float] = (1.
         rate = n[1] * weights[1] / max(1.0, n[0] * weights[0] + n[1] * weights[1])
         return ToxicityModel(b"", b"", most_bytes=-1, scores=(rate,) * (MOST_WINDOWS + 1))
     samples = [_marked(w for w in words_of(text) if w in telling) for text, label in rows if label]
-    model = ToxicityModel(_trained(ORDINARY_BYTES, [_marked(words_of(t)[:ORDINARY_WORDS]) for t, label in rows if not label]),
+    model = ToxicityModel(_trained(ORDINARY_BYTES, [_marked(words_of(t)) for t, label in rows if not label]),
                           _trained(TOXIC_BYTES, [s for s in samples if len(s) > 2 * len(_EDGE)] * 8))
 
     # Bytes of every word that could pass the widest thresholds, then the thresholds with the fewest errors.
