@@ -136,7 +136,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: i
     """Learn from about ``fit_rows`` documents of each label outside the held-out fold, picked by hash.
 
     A label with fewer is used whole, however rare it is.  That sample, whose size
-    does not grow with the input, is all that comes to the driver.
+    does not grow with the input, is all that comes to the driver; its ids go to the
+    documents, so no text is shuffled to find it.
     """
     marks = labels.where("toxic in (0, 1)").where(hash_split(F.col("doc_id"), folds) != held_out)
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
@@ -144,7 +145,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: i
     shares = [min(1.0, fit_rows / sizes.get(label, 1)) for label in (0, 1)]
     share = F.when(F.col("_toxic") == 1, shares[1]).otherwise(shares[0])
     marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * (1 << 40))
-    rows = docs.select("doc_id", "text").join(marks, "doc_id").select("text", "_toxic").collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("text", "_toxic").collect()
     return train(sorted(((r[0] or "", int(r[1])) for r in rows)), (1 / shares[0], 1 / shares[1]))
 
 
