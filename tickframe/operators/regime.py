@@ -1,9 +1,9 @@
 """Two-state Markov-switching volatility regime per market.
 
 The recursion of the Hamilton filter is sequential in time but independent
-across markets, so the fit runs as one grouped job: ``applyInPandas`` over
-``groupBy(market)``, with Arrow batches in and out.  A market's series has at
-most one row per day, so each group is bounded by the calendar.
+across markets, so it steps through time once for many series side by side, each
+step a few array operations.  The series are dealt by key; a task fits them a
+block at a time, so neither a task nor a worker holds more than one block.
 
 Per market: standardised gross returns are fitted with a two-state model
 whose mean and variance switch with the state, by EM (Hamilton filter, Kim
@@ -14,137 +14,151 @@ lower-variance state.  Markets with too few rows, or whose fit fails, get NULL.
 
 from __future__ import annotations
 
-import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 # The fit runs on Python workers; ship this module's code with the task so
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_ROWS = 200
-FIT_SCHEMA = "market string, reg_date date, regime_prob double"
+#: Rows of whole series fitted together.
+BLOCK_ROWS = 250_000
 
 
-def _filter(d0, d1, p, start):
-    """Hamilton filter: predicted and filtered state-0/1 probabilities and the log-likelihood.
+def _filter(density, p, start):
+    """Hamilton filter: predicted and filtered state probabilities and each step's likelihood.
 
-    Runs over plain Python floats; indexing NumPy scalars step by step is
-    several times slower for series of a few hundred rows.
+    The first axis is the state, the second time, the last the series.
     """
-    (p00, p01), (p10, p11) = p
-    n = len(d0)
-    a0, a1, f0s, f1s = [0.0] * n, [0.0] * n, [0.0] * n, [0.0] * n
-    a, b = start
-    f0 = f1 = 0.0
-    ll = 0.0
-    for t in range(n):
+    ahead, kept, likelihood = np.empty_like(density), np.empty_like(density), np.empty(density.shape[1:])
+    now = start
+    for t in range(density.shape[1]):
         if t:
-            a = f0 * p00 + f1 * p10
-            b = f0 * p01 + f1 * p11
-        a0[t], a1[t] = a, b
-        l0, l1 = a * d0[t], b * d1[t]
-        c = l0 + l1
-        if not c > 0:
-            return None
-        f0, f1 = l0 / c, l1 / c
-        f0s[t], f1s[t] = f0, f1
-        ll += math.log(c)
-    return a0, a1, f0s, f1s, ll
-
-
-def _smooth(a0, a1, f0s, f1s, p):
+            now = kept[0, t - 1] * p[0] + kept[1, t - 1] * p[1]
+        ahead[:, t] = now
+        joint = now * density[:, t]
+        likelihood[t] = joint[0] + joint[1]
+        kept[:, t] = joint / likelihood[t]
+    return ahead, kept, likelihood
+
+
+def _smooth(ahead, kept, p, inside):
     """Kim smoother: smoothed probabilities and summed joint transition weights."""
-    (p00, p01), (p10, p11) = p
-    n = len(f0s)
-    s0, s1 = [0.0] * n, [0.0] * n
-    s0[-1], s1[-1] = f0s[-1], f1s[-1]
-    x00 = x01 = x10 = x11 = 0.0
-    for t in range(n - 2, -1, -1):
-        pa, pb = a0[t + 1], a1[t + 1]
-        r0 = s0[t + 1] / pa if pa > 0 else 0.0
-        r1 = s1[t + 1] / pb if pb > 0 else 0.0
-        f0, f1 = f0s[t], f1s[t]
-        j00, j01 = f0 * p00 * r0, f0 * p01 * r1
-        j10, j11 = f1 * p10 * r0, f1 * p11 * r1
-        s0[t], s1[t] = j00 + j01, j10 + j11
-        x00 += j00
-        x01 += j01
-        x10 += j10
-        x11 += j11
-    return np.array([s0, s1]).T, np.array([[x00, x01], [x10, x11]])
+    smoothed, moves = kept.copy(), np.zeros_like(p)
+    for t in range(kept.shape[1] - 2, -1, -1):
+        ratio = np.divide(smoothed[:, t + 1], ahead[:, t + 1], out=np.zeros_like(ahead[:, t]), where=ahead[:, t + 1] > 0)
+        joint = kept[:, None, t] * p * ratio
+        smoothed[:, t] = joint[:, 0] + joint[:, 1]
+        moves += joint * inside[t + 1]
+    return smoothed, moves
 
 
-def fit_two_state(y: np.ndarray, max_iter: int = 200, tol: float = 1e-8) -> np.ndarray | None:
-    """Smoothed probability of the lower-variance state for series ``y``; None if the fit fails."""
-    n = len(y)
-    if n < 3 or not np.all(np.isfinite(y)):
-        return None
-    var = float(np.var(y))
-    if var <= 0:
-        return None
-    floor = 1e-6 * var
-    mu = [float(np.mean(y))] * 2
-    s2 = [0.5 * var, 1.5 * var]
-    p = [[0.9, 0.1], [0.1, 0.9]]
-    start = [0.5, 0.5]
-    prev_ll = -math.inf
-    for _ in range(max_iter):
-        d0, d1 = (np.exp(-0.5 * (y - mu[k]) ** 2 / s2[k]) / math.sqrt(2 * math.pi * s2[k])
-                  for k in (0, 1))
-        filtered = _filter(d0.tolist(), d1.tolist(), p, start)
-        if filtered is None:
-            return None
-        a0, a1, f0s, f1s, ll = filtered
-        sm, xi = _smooth(a0, a1, f0s, f1s, p)
-        w = sm.sum(axis=0)
-        if np.any(w <= 0):
-            return None
-        mu = [float((sm[:, k] * y).sum() / w[k]) for k in (0, 1)]
-        s2 = [max(float((sm[:, k] * (y - mu[k]) ** 2).sum() / w[k]), floor) for k in (0, 1)]
-        rows = xi.sum(axis=1)
-        p = [[xi[i, j] / rows[i] if rows[i] > 0 else 0.5 for j in (0, 1)] for i in (0, 1)]
-        start = [float(sm[0, 0]), float(sm[0, 1])]
-        if abs(ll - prev_ll) < tol * (1 + abs(ll)):
+def fit_series(series: list[np.ndarray], max_iter: int = 200, tol: float = 1e-8) -> list[np.ndarray | None]:
+    """Smoothed probability of the lower-variance state for each series; None where the fit fails.
+
+    Shorter series are padded with steps that tell nothing, and a series leaves
+    the block as soon as its own likelihood has settled.
+    """
+    out: list[np.ndarray | None] = [None] * len(series)
+    active = np.array([i for i, y in enumerate(series) if len(y) > 2 and np.isfinite(y).all() and np.var(y) > 0], int)
+    if not len(active):
+        return out
+    length = np.array([len(series[i]) for i in active])
+    inside = np.arange(length.max())[:, None] < length
+    y = np.zeros(inside.shape)
+    for k, i in enumerate(active):
+        y[:length[k], k] = series[i]
+    var = np.array([np.var(series[i]) for i in active])
+    mu, s2 = np.tile([np.mean(series[i]) for i in active], (2, 1)), np.array([0.5 * var, 1.5 * var])
+    p = np.repeat([[[0.9], [0.1]], [[0.1], [0.9]]], len(active), axis=2)
+    start, before = np.full((2, len(active)), 0.5), np.full(len(active), -np.inf)
+    for step in range(max_iter):
+        with np.errstate(all="ignore"):
+            density = np.exp(-0.5 * (y - mu[:, None]) ** 2 / s2[:, None]) / np.sqrt(2 * np.pi * s2[:, None])
+            density[:, ~inside] = 1.0
+            ahead, kept, likelihood = _filter(density, p, start)
+            smoothed, moves = _smooth(ahead, kept, p, inside)
+            weight = (smoothed * inside).sum(axis=1)
+            mu = (smoothed * y).sum(axis=1) / weight
+            s2 = np.maximum((smoothed * inside * (y - mu[:, None]) ** 2).sum(axis=1) / weight, 1e-6 * var)
+            rows = moves.sum(axis=1, keepdims=True)
+            p = np.where(rows > 0, moves / rows, 0.5)
+            start = smoothed[:, 0]
+            now = np.log(likelihood).sum(axis=0)
+            failed = ~((likelihood > 0).all(axis=0) & (weight > 0).all(axis=0))
+            settled = ~failed & ((np.abs(now - before) < tol * (1 + np.abs(now))) | (step == max_iter - 1))
+        for k in np.flatnonzero(settled):
+            out[active[k]] = smoothed[int(s2[0, k] > s2[1, k]), :length[k], k].copy()
+        on = ~(failed | settled)
+        if not on.any():
             break
-        prev_ll = ll
-    low = 0 if s2[0] <= s2[1] else 1
-    return sm[:, low]
-
-
-def _fit_group(pdf: pd.DataFrame, min_rows: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("reg_date")
-    out = pdf[["market", "reg_date"]].copy()
-    prob = None
-    if pdf["n_candles"].iloc[0] >= min_rows:
-        try:
-            prob = fit_two_state(pdf["z"].to_numpy(dtype=float))
-        except (FloatingPointError, ValueError, ZeroDivisionError, OverflowError):
-            prob = None
-    out["regime_prob"] = prob if prob is not None else np.nan
+        if not on.all():
+            active, length, var, before, now = active[on], length[on], var[on], before[on], now[on]
+            longest = length.max()
+            inside, y = inside[:longest, on], y[:longest, on]
+            mu, s2, p, start = mu[:, on], s2[:, on], p[:, :, on], start[:, on]
+        before = now
     return out
 
 
-def regime_probabilities(series: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Fit every market's series of standardised returns ``z``; one probability per row.
+def fit_two_state(y: np.ndarray, max_iter: int = 200, tol: float = 1e-8) -> np.ndarray | None:
+    """Smoothed probability of the lower-variance state for series ``y``; None if the fit fails."""
+    return fit_series([np.asarray(y, float)], max_iter, tol)[0]
+
+
+def _fitted(keys: list[str], min_rows: int):
+    """Fit the series of a sorted partition, a block of whole series at a time."""
+    def fit(rows: pd.DataFrame, number: pd.Series) -> pd.DataFrame:
+        starts = np.flatnonzero(np.diff(number, prepend=-1))
+        long_enough = rows["n_candles"].to_numpy()[starts] >= min_rows
+        series = np.split(rows["z"].to_numpy(float), starts[1:])
+        found = fit_series([y if fits else y[:0] for y, fits in zip(series, long_enough)])
+        probs = [np.full(len(y), np.nan) if x is None else x for y, x in zip(series, found)]
+        return rows[[*keys, "reg_date"]].assign(regime_prob=np.concatenate(probs))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= BLOCK_ROWS:
+                rows = pd.concat(held, ignore_index=True)
+                number = rows.groupby(keys, sort=False, dropna=False).ngroup()
+                whole = number < number.iloc[-1]  # the last series may go on in the next batch
+                if whole.any():
+                    yield fit(rows[whole], number[whole])
+                held, size = [rows[~whole]], int((~whole).sum())
+        if size:
+            rows = pd.concat(held, ignore_index=True)
+            yield fit(rows, rows.groupby(keys, sort=False, dropna=False).ngroup())
+    return run
+
+
+def regime_probabilities(series: DataFrame, min_rows: int = MIN_ROWS, keys=("market",)) -> DataFrame:
+    """Fit every series of standardised returns ``z``, one per ``keys``; one probability per row.
 
     Markets with fewer than ``min_rows`` candles are not fitted.  ``n_candles``
     counts a market's candles, those left out of the series included; without that
     column the series is taken as the whole history.
     """
+    keys = list(keys)
     if "n_candles" not in series.columns:
-        series = series.withColumn("n_candles", F.count(F.lit(1)).over(Window.partitionBy("market")))
-    fitted = series.select("market", "reg_date", "z", "n_candles").where(F.col("z").isNotNull()) \
-        .groupBy("market").applyInPandas(lambda pdf: _fit_group(pdf, min_rows), FIT_SCHEMA)
+        series = series.withColumn("n_candles", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    rows = series.select(*keys, "reg_date", "z", "n_candles").where(F.col("z").isNotNull())
+    schema = StructType([*(rows.schema[c] for c in (*keys, "reg_date")), StructField("regime_prob", DoubleType())])
+    fitted = rows.repartition(*keys).sortWithinPartitions(*keys, "reg_date").mapInPandas(_fitted(keys, min_rows), schema)
     return fitted.withColumn("regime_prob", F.when(~F.isnan("regime_prob"), F.col("regime_prob")))
 
 
-def threshold_regime(df: DataFrame, prob: str, key: str = "market", out: str = "regime") -> DataFrame:
+def threshold_regime(df: DataFrame, prob: str, key="market", out: str = "regime") -> DataFrame:
     """0 where the probability is at least its own market's mean probability, else 1."""
     m = F.avg(prob).over(Window.partitionBy(key))
     return df.withColumn(out, F.when(F.col(prob).isNotNull(),

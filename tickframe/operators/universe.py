@@ -28,17 +28,20 @@ def candle_span(candles: DataFrame, as_of, train_size: int = 730, horizon: int =
                          & ~F.coalesce(F.col("market").startswith(QUOTE_PREFIX), F.lit(False)))
 
 
-def eligible_listings(caps: DataFrame, as_of, floor: float = CAP_FLOOR,
-                      excluded_tag: str = EXCLUDED_TAG) -> DataFrame:
-    """Listings of exactly date D above the cap floor (strictly) without a stablecoin-like tag.
+def above_floor(caps: DataFrame, floor: float = CAP_FLOOR, excluded_tag: str = EXCLUDED_TAG) -> DataFrame:
+    """Listings above the cap floor (strictly) without a stablecoin-like tag.
 
     A tag fails when its text merely contains the excluded word, so
     'asset-backed-stablecoin' is excluded too; NULL or empty tags pass.
     """
     tagged = F.exists(F.col("tags"), lambda t: t.contains(excluded_tag))
-    return caps.where((F.col("reg_date") == F.lit(_day(as_of)))
-                      & (F.col("market_cap") > floor)
-                      & ~F.coalesce(tagged, F.lit(False)))
+    return caps.where((F.col("market_cap") > floor) & ~F.coalesce(tagged, F.lit(False)))
+
+
+def eligible_listings(caps: DataFrame, as_of, floor: float = CAP_FLOOR,
+                      excluded_tag: str = EXCLUDED_TAG) -> DataFrame:
+    """Listings of exactly date D that are large enough and not tagged as stablecoins."""
+    return above_floor(caps.where(F.col("reg_date") == F.lit(_day(as_of))), floor, excluded_tag)
 
 
 def tradable_universe(candles: DataFrame, caps: DataFrame, as_of,
@@ -61,14 +64,16 @@ def cap_bounds(caps: DataFrame, q: float = 0.005) -> DataFrame:
     )
 
 
-def cap_outliers(caps: DataFrame, as_of, q: float = 0.005) -> DataFrame:
-    """Eligible listings on D whose cap lies below the low or above the high quantile."""
-    day = eligible_listings(caps, as_of)
-    bounds = cap_bounds(day, q)
+def outliers_per_date(listings: DataFrame, q: float = 0.005) -> DataFrame:
+    """Listings whose cap lies below the low or above the high quantile of their own date."""
     side = (F.when(F.col("market_cap") < F.col("q_low"), "low")
             .when(F.col("market_cap") > F.col("q_high"), "high"))
-    return day.join(bounds, "reg_date").withColumn("side", side) \
-        .where(F.col("side").isNotNull()).select("id", "symbol", "market_cap", "side")
+    return listings.join(cap_bounds(listings, q), "reg_date").withColumn("side", side).where(F.col("side").isNotNull())
+
+
+def cap_outliers(caps: DataFrame, as_of, q: float = 0.005) -> DataFrame:
+    """Eligible listings on D whose cap lies below the low or above the high quantile."""
+    return outliers_per_date(eligible_listings(caps, as_of), q).select("id", "symbol", "market_cap", "side")
 
 
 def approx_cap_quantiles(caps: DataFrame, q: float = 0.005, accuracy: int = 10_000) -> DataFrame:

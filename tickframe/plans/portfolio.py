@@ -122,7 +122,7 @@ def regime_mode_fill(spark: SparkSession, root: str) -> DataFrame:
 
 def markov_regime(spark: SparkSession, root: str) -> DataFrame:
     """Two-state Markov-switching regime per market and date of the candles table."""
-    panel = ind.indicator_panel(Inputs(spark, root).candles())
+    panel = stage(ind.indicator_panel(Inputs(spark, root).candles()))  # read by the fit and by the join with its result
     probs = rg.regime_probabilities(ind.standardised_returns(panel))
     out = rg.threshold_regime(probs, "regime_prob")
     return panel.select("reg_date", "market").join(out, ["market", "reg_date"], "left") \
