@@ -9,6 +9,7 @@ from tickframe.functions.timecols import local_date
 from tickframe.operators import ledger as lg
 from tickframe.operators import metrics as mt
 from tickframe.operators import orders as od
+from tickframe.operators import realised
 from tickframe.operators import regime as rg
 from tickframe.operators import indicators as ind
 from tickframe.operators.indicators import stochastics
@@ -162,3 +163,9 @@ def win_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of closed sells priced above the average cost of earlier buys, per account."""
     inp = Inputs(spark, root)
     return mt.win_rate(inp.trades(), mt.execution_prices(first_per_uuid(inp.feed("trade_journal"))))
+
+
+def realised_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly gains per account and market, each sell matched to the buy lots it used up."""
+    inp = Inputs(spark, root)
+    return realised.realised_gains(inp.trades(), realised.fill_prices(first_per_uuid(inp.feed("trade_journal"))))
