@@ -139,10 +139,10 @@ def listing_age(candles: DataFrame, as_of, threshold: int = 570) -> DataFrame:
 def daily_rows(candles: DataFrame, as_of, threshold: int = 570) -> DataFrame:
     """The newest candle before D of every market listed for longer than ``threshold`` days."""
     eligible = listing_age(candles, as_of, threshold).select("market")
-    payload = [c for c in CANDLE_COLUMNS if c != "market"]
+    payload = [c for c in candles.columns if c != "market"]
     newest = candles.where(F.col("reg_date") < F.lit(as_of).cast("date")).groupBy("market") \
         .agg(F.max_by(F.struct(*payload), "reg_date").alias("_w")).select("market", "_w.*")
-    return newest.join(eligible, "market", "left_semi").select(*CANDLE_COLUMNS)
+    return newest.join(eligible, "market", "left_semi").select(*candles.columns)
 
 
 def backfill_rows(candles: DataFrame, as_of, minimum: int = 570, threshold: int = 600,
@@ -165,4 +165,4 @@ def backfill_rows(candles: DataFrame, as_of, minimum: int = 570, threshold: int
     rows = rows.where(F.col("reg_date") < F.date_sub(d, F.col("k") * page))
     w = Window.partitionBy("market", "k").orderBy(F.desc("reg_date"))
     paged = rows.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= page)
-    return paged.select(*CANDLE_COLUMNS).dropDuplicates(["market", "reg_date"])
+    return paged.select(*candles.columns).dropDuplicates(["market", "reg_date"])

@@ -18,15 +18,14 @@ VERSION_ORDER = ["fetched_at", "market_cap", "symbol", "last_updated", "total_su
                  "circulating_supply", "platform"]
 
 
-def load_market_caps(listings: DataFrame, currency: str = "USD") -> DataFrame:
-    """Flatten listing snapshots into the market_caps table.
+def listing_versions(listings: DataFrame, currency: str = "USD") -> DataFrame:
+    """Every landed listing flattened, with its fetch time.
 
-    Two listings may share a symbol; both stay.  Among repeats of a listing on
-    one date the latest fetch wins.  ``platform`` is kept as JSON text and the
-    supplies, landed as text, become doubles (NULL when empty or unparsable).
+    ``platform`` is kept as JSON text and the supplies, landed as text, become
+    doubles (NULL when empty or unparsable).
     """
     quote = F.try_element_at(F.col("quote"), F.lit(currency))
-    rows = listings.select(
+    return listings.select(
         local_date("fetched_at").alias("reg_date"),
         "id", "symbol",
         quote.getField("market_cap").alias("market_cap"),
@@ -38,6 +37,15 @@ def load_market_caps(listings: DataFrame, currency: str = "USD") -> DataFrame:
         iso_to_local("last_updated").alias("last_updated"),
         "fetched_at",
     )
+
+
+def load_market_caps(listings: DataFrame, currency: str = "USD") -> DataFrame:
+    """The market_caps table of listing snapshots.
+
+    Two listings may share a symbol; both stay.  Among repeats of a listing on
+    one date the latest fetch wins.
+    """
+    rows = listing_versions(listings, currency)
     payload = [c for c in MARKET_CAP_COLUMNS if c not in ("reg_date", "id")]
     return latest_versions(rows, ["reg_date", "id"], VERSION_ORDER, payload) \
         .select(*MARKET_CAP_COLUMNS)

@@ -41,12 +41,19 @@ def snapshot_premium(quotes: DataFrame, base=(BASE_VENUE, BASE_PAIR),
     return out.where(F.col("diff_per").isNotNull() & (F.col("base_price") != 0) & (F.col("local_price") != 0))
 
 
+#: The largest by these columns is an hour's last snapshot.
+SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
+
+
+def premium_versions(snapshots: DataFrame) -> DataFrame:
+    """Snapshot premiums with their Seoul date and hour."""
+    local = local_wall_clock("fetched_at")
+    return snapshots.withColumns({"reg_date": F.to_date(local), "reg_hour": F.hour(local)})
+
+
 def hourly_premium(snapshots: DataFrame) -> DataFrame:
     """One premium per Seoul (date, hour): the snapshot fetched last (ties: larger id)."""
-    local = local_wall_clock("fetched_at")
-    rows = snapshots.withColumns({
-        "reg_date": F.to_date(local), "reg_hour": F.hour(local)})
-    return latest_versions(rows, ["reg_date", "reg_hour"], ["fetched_at", "snapshot_id"],
+    return latest_versions(premium_versions(snapshots), ["reg_date", "reg_hour"], SNAPSHOT_ORDER,
                            ["diff_per", "base_price", "local_price"]).select(*PREMIUM_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.timecols import local_wall_clock
-from tickframe.session import shared_dir
+from tickframe.session import run_dir, shared_dir
 
 
 def run_stamp() -> Column:
@@ -41,6 +41,13 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` from a fresh folder of Parquet files, computed once; a checkpoint computes it twice."""
+    path = run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _by_partition(df: DataFrame, partition_by) -> DataFrame:
     """Cluster rows by table partition before writing, so partitions get few files.
 
@@ -154,6 +161,38 @@ def replace_slices(spark: SparkSession, path: str, new_rows: DataFrame,
         empty.write.mode("overwrite").parquet(f"{path}/{part}")
 
 
+def merge_versions(spark: SparkSession, path: str, versions: DataFrame, keys, order_cols, columns) -> tuple[int, int]:
+    """Merge row versions into the table at ``path``; returns how many keys are new and how many rows changed.
+
+    The table keeps, per key, the version with the largest ``order_cols`` and the time it
+    was written, so a repeated or late batch never replaces a newer version.  A row
+    counts as changed when one of ``columns`` differs (two NULLs are equal).  The table is
+    partitioned by the month of ``reg_date``, and only months with a change are written.
+    """
+    month = ["reg_month"]
+    keep = list(dict.fromkeys([*columns, *order_cols, *month]))
+    rows = versions.withColumn("reg_month", F.trunc("reg_date", "month")).select(
+        *keep, run_stamp().alias("update_dt"), F.lit(0).alias("_stored"))
+    table = read_table(spark, path)
+    if table is not None:
+        stored = in_partitions(table, rows, month).select(*keep, "update_dt", F.lit(1).alias("_stored"))
+        rows = stored.unionByName(rows)
+    payload = [c for c in rows.columns if c not in (*keys, *month)]
+    values = F.struct(*[c for c in columns if c not in keys])
+    merged = written(rows.groupBy(*keys, *month).agg(
+        F.max_by(F.struct(*payload), F.struct(*order_cols, "_stored")).alias("_w"),
+        F.any_value(F.when(F.col("_stored") == 1, values), ignoreNulls=True).alias("_old"))
+        .select(*keys, *month, "_w.*", "_old"))
+    fresh = F.col("_stored") == 0
+    found = merged.groupBy(*month).agg(F.count_if(F.col("_old").isNull()).alias("new"), F.count_if(
+        F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(values)).alias("changed"), F.bool_or(fresh).alias("fresh"))
+    touched = [row for row in found.collect() if row.fresh]  # at most one row per month
+    if touched:
+        rewritten = merged.where(F.col("reg_month").isin([row.reg_month for row in touched]))
+        overwrite_partitions(rewritten.select(*keep, "update_dt"), path, month)
+    return sum(row.new for row in touched), sum(row.changed for row in touched)
+
+
 def merge_latest(spark: SparkSession, path: str, rows: DataFrame, keys, order_cols,
                  partition_by) -> None:
     """Merge rows into a table that keeps, per key, the row with the largest ``order_cols``.
