@@ -26,6 +26,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_factor_ranks_match_reference(spark, folder):
+    root = data_dir(folder)
+    assert_same(jobs.factor_rank_ic(spark, root), duck(root), ref.FACTOR_RANK_IC_SQL, keys=["factor"], rel=1e-7)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, folder, job, sql):

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickframe.plans import ingest
 from tickframe.plans.inputs import Inputs
+from tickframe.plans.market_data import daily_candle_load
+from tickframe.plans.storage import write_ordered
 from tickframe.sources import quotes as qt
 from tickframe.sources.candles import latest_versions
 from tickframe.sources.store import merge_versions
@@ -46,6 +50,26 @@ def test_batches_end_in_the_tables_of_a_full_load(spark, tmp_path):
         assert sorted(stored(spark, folder, name).select("update_dt", *load.keys).collect()) == before[name]
 
 
+def test_a_daily_load_writes_only_its_month_of_a_lasting_table(spark, tmp_path):
+    root, table = data_dir("odd"), str(tmp_path / "candles")
+    first = daily_candle_load(spark, root, "2024-06-15", table).count()
+    files = {f: f.stat().st_mtime_ns for f in Path(table).rglob("*.parquet")}
+    stored = {(r.market, r.reg_date): r.close for r in spark.read.parquet(table).collect()}
+    rows = daily_candle_load(spark, root, "2024-06-15", table)
+    months = {f"reg_month={r.reg_date:%Y-%m}-01" for r in rows.collect()}
+    assert rows.count() == first > 0
+    assert {(r.market, r.reg_date): r.close for r in spark.read.parquet(table).collect()} == stored
+    assert {f for f in files if f.exists()} == {f for f in files if f.parent.name not in months}
+
+
+def test_files_in_order_of_their_names_are_sorted(spark, tmp_path):
+    rows = [(dt.date(2024, 1, 1 + i % 3), m, None) for i, m in enumerate(["b", "a", "B", "é", "z", "", "aa", "Z", "c"])]
+    frame = spark.createDataFrame(rows * 1, "reg_date date, market string, close double").repartition(5)
+    write_ordered(frame, str(tmp_path / "out"), "reg_date", "market")
+    read = [row for file in sorted((tmp_path / "out").glob("part-*")) for row in pq.read_table(file).to_pylist()]
+    assert [(r["position"], r["reg_date"], r["market"]) for r in read] == [(i + 1, *row[:2]) for i, row in enumerate(sorted(rows))]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
 def test_the_newest_version_stays_whatever_the_order(spark, tmp_path, order):
     day, path = dt.date(2024, 1, 1), str(tmp_path / "t")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import indicators as ind
+from tickframe.operators.factors import daily_rank_ic, rank_ic_summary
 from tickframe.operators.signals import quantile_long_short as mark_fifths
+from tickframe.operators.universe import QUOTE_PREFIX
 from tickframe.plans.inputs import Inputs
 
 KEY = ["reg_date", "market"]
@@ -67,6 +69,13 @@ def indicator_panel(spark: SparkSession, root: str) -> DataFrame:
     return ind.indicator_panel(Inputs(spark, root).candles()).select(*KEY, *ind.PANEL_COLUMNS)
 
 
+def factor_rank_ic(spark: SparkSession, root: str) -> DataFrame:
+    """How well each indicator ranks the markets by their next seven-row return, over all dates."""
+    candles = Inputs(spark, root).candles().where(~F.col("market").startswith(QUOTE_PREFIX))
+    labelled = ind.forward_return(ind.indicator_panel(candles))
+    return rank_ic_summary(daily_rank_ic(labelled, ind.PANEL_COLUMNS), ind.PANEL_COLUMNS)
+
+
 def quantile_long_short(spark: SparkSession, root: str) -> DataFrame:
     """Per date, top and bottom fifth of markets by RSI (exact interpolated quantiles)."""
     scored = ind.rsi(Inputs(spark, root).candles()).select(*KEY, F.col("RSI").alias("score"))

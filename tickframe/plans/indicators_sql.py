@@ -1,5 +1,6 @@
 """Reference SQL for the indicator jobs (DuckDB dialect)."""
 
+from tickframe.operators.indicators import PANEL_COLUMNS
 from tickframe.plans.feeds_sql import CANDLES_CTE, rolling
 
 _SIZES = (3, 5, 10, 20, 50, 100, 200)
@@ -17,10 +18,10 @@ RSI_SQL = _GAINS + """
 SELECT reg_date, market, gain, loss, "RSI" FROM r"""
 
 STOCHASTICS_SQL = _GAINS + f""",
-k AS (SELECT *, 100 * ("close" - {rolling('min', '"close"', 14)})
-             / nullif({rolling('max', '"close"', 14)} - {rolling('min', '"close"', 14)}, 0) AS "stochK",
-             100 * ("RSI" - {rolling('min', '"RSI"', 14)})
-             / nullif({rolling('max', '"RSI"', 14)} - {rolling('min', '"RSI"', 14)}, 0) AS "stochRSI",
+k AS (SELECT *, 100 * (("close" - {rolling('min', '"close"', 14)})
+             / nullif({rolling('max', '"close"', 14)} - {rolling('min', '"close"', 14)}, 0)) AS "stochK",
+             100 * (("RSI" - {rolling('min', '"RSI"', 14)})
+             / nullif({rolling('max', '"RSI"', 14)} - {rolling('min', '"RSI"', 14)}, 0)) AS "stochRSI",
              (high + low + "close") / 3.0 AS "TP"
       FROM r)
 SELECT reg_date, market, "stochK", {rolling('avg', '"stochK"', 3)} AS "stochD", "stochRSI", "TP"
@@ -94,6 +95,18 @@ SELECT reg_date, market, rs."RSI", st."stochK", st."stochD", st."stochRSI", st."
 FROM rs JOIN st USING (reg_date, market) JOIN ma USING (reg_date, market)
 JOIN mc USING (reg_date, market) JOIN ch USING (reg_date, market) JOIN bo USING (reg_date, market)"""
 
+FACTOR_RANK_IC_SQL = f"""WITH panel AS ({INDICATOR_PANEL_SQL}), ahead AS ({FORWARD_RETURN_SQL}),
+pairs AS (SELECT factor, reg_date, value, y FROM (UNPIVOT panel ON COLUMNS(* EXCLUDE (reg_date, market)) INTO NAME factor VALUE value)
+          JOIN ahead USING (reg_date, market) WHERE value IS NOT NULL AND y IS NOT NULL AND market NOT LIKE 'BTC%'),
+ranked AS (SELECT factor, reg_date,
+                  rank() OVER (PARTITION BY factor, reg_date ORDER BY value) + (count(*) OVER (PARTITION BY factor, reg_date, value) - 1) / 2 AS a,
+                  rank() OVER (PARTITION BY factor, reg_date ORDER BY y) + (count(*) OVER (PARTITION BY factor, reg_date, y) - 1) / 2 AS b
+           FROM pairs),
+daily AS (SELECT factor, reg_date, corr(a, b) AS ic FROM ranked GROUP BY ALL HAVING min(a) < max(a) AND min(b) < max(b)),
+names AS (SELECT unnest({PANEL_COLUMNS}) AS factor)
+SELECT factor, count(ic) AS n_dates, avg(ic) AS mean_ic, stddev_samp(ic) AS sd_ic, avg(ic) / nullif(stddev_samp(ic), 0) AS ic_ratio
+FROM names LEFT JOIN daily USING (factor) GROUP BY factor"""
+
 QUANTILE_LONG_SHORT_SQL = f"""WITH s AS (SELECT reg_date, market, "RSI" AS score FROM ({RSI_SQL}) x
                                    WHERE "RSI" IS NOT NULL),
 q AS (SELECT reg_date, quantile_cont(score, 0.2) AS q20, quantile_cont(score, 0.8) AS q80

@@ -39,12 +39,12 @@ class Inputs:
         end = dt.datetime.combine((month.replace(day=1) + dt.timedelta(days=31)).replace(day=1), dt.time(), LOCAL_TZ)
         return self.feed(name).where((F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(end)))
 
-    def candles(self, first=None, last=None) -> DataFrame:
+    def candles(self, first=None, last=None, keep_versions: bool = False) -> DataFrame:
         """Candles, optionally only of Seoul dates first .. last (inclusive).
 
         The bound is applied to the landed text time, which is fixed-width
         ISO, so it reaches the Parquet scan; the loader's own date parsing
-        still decides which rows are valid.
+        still decides which rows are valid.  ``keep_versions`` adds the version stamps.
         """
         feed = self.feed("candle_feed")
         if first is not None:
@@ -52,7 +52,7 @@ class Inputs:
         if last is not None:
             end = (_day(last) + dt.timedelta(days=1)).isoformat()
             feed = feed.where(F.col("candle_date_time_kst") < end)
-        return load_candles(feed)
+        return load_candles(feed, keep_versions)
 
     def market_caps(self, day=None) -> DataFrame:
         """Listing snapshots, optionally only the snapshot of one Seoul date.

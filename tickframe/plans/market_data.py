@@ -19,7 +19,7 @@ from tickframe.sources.market_caps import MARKET_CAP_COLUMNS
 from tickframe.sources.schemas import CANDLE_COLUMNS
 from tickframe.sources.sentiment import (SENTIMENT_COLUMNS, live_readings, load_sentiment_history, merge_readings,
                                          sentiment_levels)
-from tickframe.sources.store import (append, append_new, overwrite_partitions, read_table,
+from tickframe.sources.store import (append, append_new, merge_versions, overwrite_partitions, read_table,
                                      replace_slices, run_stamp, stage)
 
 
@@ -42,39 +42,49 @@ def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     return cdl.latest_landed_versions(Inputs(spark, root).feed("candle_feed"))
 
 
-def _seed_candle_store(spark: SparkSession, inp: Inputs, label: str) -> str:
-    path = run_dir(spark, label)
-    overwrite_partitions(inp.candles().withColumn("update_dt", run_stamp()), path, ["reg_date"])
+CANDLE_MONTH = ["reg_month"]
+
+
+def _candle_table(spark: SparkSession, inp: Inputs, table: str | None, label: str) -> str:
+    """The lasting table at ``table`` as it stands; where there is none yet, one with all landed candles."""
+    path = table or run_dir(spark, label)
+    if read_table(spark, path) is None:
+        merge_versions(spark, path, cdl.candle_versions(inp.feed("candle_feed")), ["market", "reg_date"],
+                       cdl.VERSION_COLUMNS + cdl.TIE_BREAK, CANDLE_COLUMNS)
     return path
 
 
-def daily_candle_load(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def _stamped(candles: DataFrame) -> DataFrame:
+    return stage(candles.withColumns({"update_dt": run_stamp(), "reg_month": F.trunc("reg_date", "month")}))
+
+
+def daily_candle_load(spark: SparkSession, root: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
     """Daily load for D: newest candle before D of each long-listed market.
 
-    The rows replace only their own (market, reg_date) keys in the stored
-    table; applying them again changes nothing.
+    The rows replace only their own (market, reg_date) keys in the candles table at
+    ``table`` (a fresh one by default), and only the months they fall in are written;
+    applying them again changes nothing.
     """
     inp = Inputs(spark, root)
-    path = _seed_candle_store(spark, inp, "daily-candles")
-    rows = stage(cdl.daily_rows(inp.candles(last=_before(as_of)), as_of)
-                 .withColumn("update_dt", run_stamp()))
-    replace_slices(spark, path, rows, rows.select("market", "reg_date"), ["reg_date"])
+    path = _candle_table(spark, inp, table, "daily-candles")
+    rows = _stamped(cdl.daily_rows(inp.candles(last=_before(as_of), keep_versions=True), as_of))
+    replace_slices(spark, path, rows, rows.select("market", "reg_date", *CANDLE_MONTH), CANDLE_MONTH)
     stored = cdl.candles_from_store(spark, path)
     return stored.join(rows.select("market", "reg_date"), ["market", "reg_date"], "left_semi") \
         .select(*CANDLE_COLUMNS)
 
 
-def history_backfill(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+def history_backfill(spark: SparkSession, root: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
     """Refill the history of short markets from six 100-candle pages ending at D.
 
-    The stored rows of each short market are replaced by its pages; other
-    markets stay untouched.  Returns the stored rows of the refilled markets.
+    The stored rows of each short market are replaced by its pages in the candles
+    table at ``table`` (a fresh one by default); other markets stay untouched.
+    Returns the stored rows of the refilled markets.
     """
     inp = Inputs(spark, root)
-    path = _seed_candle_store(spark, inp, "backfill-candles")
-    rows = stage(cdl.backfill_rows(inp.candles(last=_before(as_of)), as_of)
-                 .withColumn("update_dt", run_stamp()))
-    replace_slices(spark, path, rows, rows.select("market").distinct(), ["reg_date"])
+    path = _candle_table(spark, inp, table, "backfill-candles")
+    rows = _stamped(cdl.backfill_rows(inp.candles(last=_before(as_of), keep_versions=True), as_of))
+    replace_slices(spark, path, rows, rows.select("market").distinct(), CANDLE_MONTH)
     stored = cdl.candles_from_store(spark, path)
     return stored.join(rows.select("market").distinct(), "market", "left_semi") \
         .select(*CANDLE_COLUMNS)

@@ -31,3 +31,6 @@ UNION_BATCHES_SQL = """SELECT market, candle_date_time_kst, trade_price,
        CASE WHEN fetched_at < TIMESTAMPTZ '2024-01-01 00:00:00+00:00' THEN NULL
             ELSE prev_closing_price END AS prev_closing_price
 FROM candle_feed"""
+
+ORDERED_OUTPUT_SQL = f"""WITH {CANDLES_CTE}
+SELECT row_number() OVER (ORDER BY reg_date, market) AS position, * FROM candles"""

@@ -67,7 +67,7 @@ def current_candles(versions: DataFrame, keep_versions: bool = False) -> DataFra
     return out.select(*cols)
 
 
-def load_candles(feed: DataFrame) -> DataFrame:
+def load_candles(feed: DataFrame, keep_versions: bool = False) -> DataFrame:
     """The candles table content for a landed feed: one row per market and Seoul date.
 
     The newest version is picked with a partial aggregate before the shuffle,
@@ -75,7 +75,7 @@ def load_candles(feed: DataFrame) -> DataFrame:
     never pile up in one reducer.  Per-series windows then shuffle the
     deduplicated rows (at most one per market and day) by market.
     """
-    return current_candles(candle_versions(feed))
+    return current_candles(candle_versions(feed), keep_versions)
 
 
 def merge_candle_batch(spark, path: str, feed: DataFrame) -> None:
