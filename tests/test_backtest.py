@@ -84,6 +84,8 @@ def test_past_rows_equal_a_feature_table_of_that_day(spark, feeds, tmp_path):
     tables = backtest.dated_feature_tables(inp.candles(), inp.market_caps(date), inp.sentiment())
     got = tables.toPandas().set_index(["market", "reg_date"]).sort_index()
     assert got.index.equals(then.index) and len(got) > 500
+    plain = features.feature_table_without_regime(spark, f"{tmp_path}/cut", as_of=date).toPandas().set_index(["market", "reg_date"]).sort_index()
+    assert plain.equals(then.drop(columns="regime"))  # every market was fitted, so the regime dropped no row
     assert np.allclose(got[FEATURES].astype(float), then[FEATURES].astype(float), rtol=1e-9)
     outlier = got["symbol"].isin(["M0", "M7"])  # the smallest and the largest cap
     assert (got["is_training"] == then["y"].notna() & ~outlier).all()

@@ -8,10 +8,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
+from tickframe.functions.formats import fixed, grouped, percent
 from tickframe.functions.coerce import market_symbol, sentiment_level
 from tickframe.functions.timecols import iso_to_local
 from tickframe.operators import orders as od
 from tickframe.operators.universe import candle_span, eligible_listings
+from tickframe.plans.portfolio import daily_performance_report, portfolio_value
 from tickframe.sources.quotes import premium_alerts, snapshot_premium
 
 D = dt.date(2024, 12, 30)
@@ -19,6 +22,27 @@ ACCTS = "account_id bigint, symbol string, unit_currency string, balance decimal
         "locked decimal(28,8)"
 
 
+def test_numbers_as_people_read_them(spark):
+    rows = spark.createDataFrame([(1234567.5, 0.125), (999.4, -0.00001), (0.5, -0.032), (None, None)], "a double, b double")
+    got = rows.select(grouped(F.col("a")), fixed(F.col("b")), percent(F.col("b"))).collect()
+    assert [tuple(r) for r in got] == [("1,234,568", "0.12", "12.50%"), ("999", "-0.00", "-0.00%"), ("0", "-0.03", "-3.20%"), (None,) * 3]
+
+
+def test_performance_report_is_sorted_with_a_header(spark, tmp_path):
+    root = data_dir("sf0.01")
+    report = daily_performance_report(spark, root, f"{tmp_path}/report")
+    values = {(r.account_id, r.reg_date): r for r in portfolio_value(spark, root).collect()}
+    for row in report.collect():
+        value = values[row.account_id, row.reg_date]
+        assert row.reg_date == max(d for a, d in values if a == row.account_id)
+        assert row.value == f"{value.value:,.0f}" and row.n_unpriced == value.n_unpriced
+        assert row.daily_return == (None if value.daily_return is None else f"{value.daily_return * 100:.2f}%")
+    lines = [line.split(",")[:1] + line.split(",")[1:2] for f in sorted((tmp_path / "report").glob("part-*")) for line in f.read_text().splitlines()]
+    assert lines[0] == ["account_id", "reg_date"] and report.count() == len([x for x in lines if x != lines[0]])
+    days = [(day, int(account)) for account, day in lines if account != "account_id"]
+    assert days == sorted(days) and len(days) == report.count()
+
+
 def test_budget_keeps_excluded_share(spark):
     accounts = spark.createDataFrame([(1, "KRW", "KRW", Decimal("100500.9"), Decimal(0))], ACCTS)
     longs = spark.createDataFrame([(D, "KRW-A"), (D, "KRW-B"), (D, "KRW-BTC")],

@@ -287,6 +287,12 @@ def venue_premium(spark: SparkSession, root: str) -> DataFrame:
     return snaps.select("snapshot_id", "fetched_at", "base_price", "local_price", "diff_per")
 
 
+def premium_by_venue(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly premium of every venue's KRW pair over the base USDT pair; an hour's last snapshot counts."""
+    rows = qt.premium_versions(qt.venue_premiums(Inputs(spark, root).feed("pair_quote_feed")))
+    return cdl.latest_versions(rows, ["venue", "reg_date", "reg_hour"], qt.SNAPSHOT_ORDER, ["diff_per", "base_price", "local_price"])
+
+
 def premium_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Quote snapshots whose premium is at least 3 percent either way."""
     return qt.premium_alerts(qt.snapshot_premium(Inputs(spark, root).feed("pair_quote_feed")))

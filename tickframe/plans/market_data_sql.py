@@ -204,6 +204,17 @@ SELECT reg_date, value AS fear_greed_value, value_classification,
 FROM sentiment
 WHERE reg_date BETWEEN DATE '2024-12-30' - 731 AND DATE '2024-12-30' + 7"""
 
+PREMIUM_BY_VENUE_SQL = """WITH offers AS (
+  SELECT snapshot_id, fetched_at, unnest(market_pairs) AS e, generate_subscripts(market_pairs, 1) AS pos,
+         list_filter(market_pairs, lambda x: lower(x.exchange_name) = 'binance' AND x.market_pair = 'BTC/USDT')[1].price AS base_price
+  FROM pair_quote_feed),
+firsts AS (SELECT snapshot_id, fetched_at, fetched_at AT TIME ZONE 'Asia/Seoul' AS t, lower(e.exchange_name) AS venue, base_price, e.price AS local_price
+           FROM offers WHERE e.market_pair = 'BTC/KRW' AND e.exchange_name IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY snapshot_id, lower(e.exchange_name) ORDER BY pos) = 1)
+SELECT venue, CAST(t AS DATE) AS reg_date, hour(t) AS reg_hour, (local_price - base_price) / base_price * 100 AS diff_per, base_price, local_price
+FROM firsts WHERE NOT isnan(base_price) AND NOT isnan(local_price) AND base_price <> 0 AND local_price <> 0
+QUALIFY row_number() OVER (PARTITION BY venue, CAST(t AS DATE), hour(t) ORDER BY fetched_at DESC, snapshot_id DESC) = 1"""
+
 VENUE_PREMIUM_SQL = f"""WITH {PREMIUM_CTE}
 SELECT snapshot_id, fetched_at, base_price, local_price, diff_per FROM prem"""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.functions.formats import fixed, grouped, percent
 from tickframe.functions.timecols import local_date
 from tickframe.operators import ledger as lg
 from tickframe.operators import metrics as mt
@@ -15,6 +16,7 @@ from tickframe.operators import indicators as ind
 from tickframe.operators.indicators import stochastics
 from tickframe.plans.features import signals
 from tickframe.plans.inputs import AS_OF, Inputs
+from tickframe.plans.storage import export_csv
 from tickframe.plans.universe import rsi_fifths
 from tickframe.session import run_dir
 from tickframe.sources.accounts import daily_snapshots
@@ -82,12 +84,14 @@ def order_encoding(spark: SparkSession, root: str) -> DataFrame:
     return od.order_encoding(Inputs(spark, root).feed("order_results"))
 
 
-def rebalance_plan(spark: SparkSession, root: str, as_of=AS_OF, expire_range: int = 40) -> DataFrame:
+def rebalance_plan(spark: SparkSession, root: str, as_of=AS_OF, expire_range: int = 40,
+                   after_sells: DataFrame | None = None) -> DataFrame:
     """The full daily plan: expiry sells, model-signal sells, then budgeted buys.
 
-    Signals come from the return model fitted for D.  Buys are budgeted from
-    the cash in the latest balance snapshot; sells are at market, so their
-    proceeds are not known when the plan is made.  Signal sells take what the
+    Signals come from the return model fitted for D.  Sells are at market,
+    so their proceeds are not known when the plan is made: buys are budgeted from the
+    balances in ``after_sells``, read once the sells are filled, or else from the cash
+    in the latest snapshot.  Signal sells take what the
     expiry sells leave of a balance.
     """
     inp = Inputs(spark, root)
@@ -98,7 +102,7 @@ def rebalance_plan(spark: SparkSession, root: str, as_of=AS_OF, expire_range: in
     parts = [
         expiry.withColumn("phase", F.lit("expiry")),
         od.sell_plan(od.after_sells(accounts, expiry), sig.where("is_short")).withColumn("phase", F.lit("sell")),
-        od.buy_plan(accounts, sig.where("is_long"), as_of).withColumn("phase", F.lit("buy")),
+        od.buy_plan(accounts if after_sells is None else after_sells, sig.where("is_long"), as_of).withColumn("phase", F.lit("buy")),
     ]
     plan = parts[0].unionByName(parts[1]).unionByName(parts[2])
     plan = plan.select(F.lit(as_of).cast("date").alias("plan_date"), "phase", *od.PLAN_COLUMNS)
@@ -169,3 +173,24 @@ def realised_gains(spark: SparkSession, root: str) -> DataFrame:
     """Yearly gains per account and market, each sell matched to the buy lots it used up."""
     inp = Inputs(spark, root)
     return realised.realised_gains(inp.trades(), realised.fill_prices(first_per_uuid(inp.feed("trade_journal"))))
+
+
+def daily_performance_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Each account's latest value, return, Sharpe ratio, drawdown and win rate as text.
+
+    The report is also written to ``path`` (a fresh folder by default) as CSV with a
+    header, sorted by date and account.
+    """
+    values = stage(_values(Inputs(spark, root)))
+    latest = values.groupBy("account_id").agg(
+        F.max_by(F.struct("reg_date", "value", "daily_return", "n_unpriced"), "reg_date").alias("_l")).select("account_id", "_l.*")
+    for measure in (mt.sharpe_ratio(values).select("account_id", "sharpe"),
+                    mt.max_drawdown(values).select("account_id", "max_drawdown"),
+                    win_rate(spark, root).select("account_id", "win_rate")):
+        latest = latest.join(measure, "account_id", "left")
+    report = stage(latest.select(
+        "account_id", "reg_date", grouped(F.col("value")).alias("value"), percent(F.col("daily_return")).alias("daily_return"),
+        fixed(F.col("sharpe")).alias("sharpe"), percent(F.col("max_drawdown")).alias("max_drawdown"),
+        percent(F.col("win_rate")).alias("win_rate"), "n_unpriced"))
+    export_csv(report.orderBy("reg_date", "account_id"), path or run_dir(spark, "performance-report"))
+    return report

@@ -41,6 +41,23 @@ def snapshot_premium(quotes: DataFrame, base=(BASE_VENUE, BASE_PAIR),
     return out.where(F.col("diff_per").isNotNull() & (F.col("base_price") != 0) & (F.col("local_price") != 0))
 
 
+def venue_premiums(quotes: DataFrame, base=(BASE_VENUE, BASE_PAIR), pair: str = LOCAL_PAIR) -> DataFrame:
+    """Premium of every venue's first ``pair`` price over the base price of the same snapshot.
+
+    Venue names are compared in lower case.  A missing, NaN or zero price on either
+    side gives no row.
+    """
+    offers = F.transform(F.filter("market_pairs", lambda e: e["exchange_name"].isNotNull() & (e["market_pair"] == pair)),
+                         lambda e: F.struct(F.lower(e["exchange_name"]).alias("venue"), e["price"].alias("price")))
+    firsts = F.filter("offers", lambda e, i: F.array_position(F.col("offers.venue"), e["venue"]) == i + 1)
+    rows = quotes.select("snapshot_id", "fetched_at", first_price(F.col("market_pairs"), *base).alias("base_price"), offers.alias("offers")) \
+        .select("snapshot_id", "fetched_at", "base_price", F.explode(firsts).alias("offer"))
+    local, base_price = F.col("offer.price"), F.col("base_price")
+    usable = ~F.isnan(local) & ~F.isnan(base_price) & (local != 0) & (base_price != 0)
+    return rows.where(usable).select("snapshot_id", "fetched_at", F.col("offer.venue").alias("venue"), "base_price",
+                                     local.alias("local_price"), (safe_div(local - base_price, base_price) * 100.0).alias("diff_per"))
+
+
 #: The largest by these columns is an hour's last snapshot.
 SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
 
