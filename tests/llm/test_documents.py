@@ -109,6 +109,28 @@ def test_license_phrases_and_changed_notices(spark, docs):
     assert (got[10].n_words, got[10].labels, got[10].score) == (0, "", 0.0)
 
 
+def test_repeated_notices_are_found(spark):
+    notice = next(n for n in licenses.NOTICES if "mpl was not" in n)
+    texts = {("MIT License, " * n): "mit" for n in (1, 6, 100)} | {(notice + " ") * n: "mpl" for n in (1, 2, 9)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in sorted(licenses.license_labels(spark, rows).collect())] == list(texts.values())
+
+
+def test_stages_keep_columns_whose_names_they_use(spark):
+    texts = [f"the {a} and the {b} of a {c} in this text" for a in ("cat", "house") for b in ("river", "sea") for c in ("king", "town")]
+    names = ["_id", "_source", "_hash", "_hit", "language", "toxicity", "key", "row", "mix_words"]
+    rows = [(i, t, "en", "web", *(f"{n}{i}" for n in names)) for i, t in enumerate(texts)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int")
+    items = spark.createDataFrame([("a", "not in any of them")], "item_id string, text string")
+    for kept in (language.keep_known_languages(spark, docs), toxicity.drop_toxic(spark, docs, labels), contamination.remove_contaminated(docs, items)):
+        assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
+    assert simhash.keep_first(spark, docs).count() == 8
+    mixed = mixing.mix_documents(spark, docs)
+    assert mixed.drop("mix_words").columns == [c for c in docs.columns if c != "mix_words"]
+    assert mixed.groupBy().sum("mix_words").first()[0] == 16 * 11
+
+
 def test_license_names_and_long_passages(spark):
     long = " ".join(f"w{i}" for i in range(300))
     changed = " ".join(w + " new" * (i % 20 == 9) for i, w in enumerate(long.split()))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from tickframe.llm import url_filter, vectors
-from tickframe.llm.main_text import extract_text
+from tickframe.llm.main_text import extract_text, main_text as extract_one
 
 
 @pytest.mark.parametrize("html, text", [
@@ -20,6 +21,11 @@ from tickframe.llm.main_text import extract_text
     ("<body><div class=has-sidebar><main><p>All of it</p></main><p>Links</p></div>", "All of it"),
     ("<body><div><a href=/>Home</a> <a href=/b>News</a></div><h1>Title</h1><section><p>A long first part that goes on for a while<p>and then has more of it to read</section>"
      "<section><p>Short</section><div>(c) us</div></body>", "Title A long first part that goes on for a while and then has more of it to read Short"),
+    ("<body><div class='page has-sidebar'><article><h2 id=sharing-data>Sharing</h2><p>All of it</p></article><div class=sidebar>Links</div></div>",
+     "Sharing All of it"),
+    ("<body><form action=/><nav>Menu</nav><div><h1>Title</h1><p>All of the long article</p></div></form><form><p>Your mail</p></form>",
+     "Title All of the long article"),
+    ("<body><article><p>A piece</p></article><div class=comments><article><p>A comment</p></article></div>", "A piece"),
     ("plain text", "plain text"), ("", ""), (None, ""), ("<script>var a = '<p>no</p>'</script>", ""),
 ])
 def test_main_text_of_a_page(spark, html, text):
@@ -27,6 +33,13 @@ def test_main_text_of_a_page(spark, html, text):
     assert (row.text, row.n_chars) == (text, len(text))
 
 
+def test_unclosed_tags_take_linear_time():
+    started = time.process_time()
+    assert extract_one("<p>Text</p>" + "<a " * 350_000).startswith("Text")
+    assert extract_one("<a " * 350_000 + ">") == ""
+    assert time.process_time() - started < 20
+
+
 def test_longest_rule_decides_and_the_model_judges_the_rest(spark):
     urls = {"http://WWW.example.org/es/1": ("example.org/es/", "block"), "https://a.org/en/1": ("org/", "allow"),
             "http://example.org/en/12?x": ("example.org/en/1", "block"), "http://x.com/de/": ("com/de/", "block"),

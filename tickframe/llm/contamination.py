@@ -112,11 +112,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                         min_share: int = MIN_SHARE) -> DataFrame:
     """``docs`` without the documents that ``contamination`` marks; all columns stay."""
-    sized = word_count(spaced_words(F.col("text")))
+    sized = word_count(spaced_words(docs["text"]))
     bad = (_covered(docs, benchmark, window)
            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n_hit").alias("_hit")))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    return docs.join(bad, same & (F.col("_hit") * min_share >= sized), "left_anti")
+    same = docs["doc_id"].eqNullSafe(bad["_id"]) & (F.xxhash64(docs["text"]) == bad["_hash"])
+    return docs.join(bad, same & (bad["_hit"] * min_share >= sized), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

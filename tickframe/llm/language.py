@@ -163,8 +163,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folds: int = 4, h
     """``docs`` without the rows whose language cannot be told; learns from the same rows as ``predict_languages``."""
     out = hash_split(F.col("doc_id"), folds) == held_out
     filters = fit_filters(docs.where(~out).select("lang", "text"))
-    return (with_language(spark, docs, filters).where(F.col("language.lang_pred") != UNDETERMINED)
-            .select(*docs.columns))
+    rows = with_language(spark, docs.select(F.struct("*").alias("row"), "text"), filters)  # any column name may be taken
+    return rows.where(F.col("language.lang_pred") != UNDETERMINED).select("row.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

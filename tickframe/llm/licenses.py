@@ -98,6 +98,7 @@ def license_places(spark: SparkSession, docs: DataFrame, phrases: dict[str, str]
     A phrase must stand whole, on one diagonal.  A notice needs ``MIN_VOTES`` of
     its grams, each counted once, on diagonals at most ``MAX_SHIFT`` apart with two
     votes or more each, and in a span longer by a few words or by the share that may be missing.
+    Where a diagonal votes for places its neighbour had already, the notice starts again.
     """
     phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
     templates = template_grams(spark, phrases, notices)
@@ -120,6 +121,8 @@ def license_places(spark: SparkSession, docs: DataFrame, phrases: dict[str, str]
              .select("doc_id", "text_hash", "label", "exact", F.col("diagonal").alias("at"), F.lit(1.0).alias("share")))
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal", 1).over(along) > MAX_SHIFT
+    for v in votes:
+        gap = gap | (F.col(v).bitwiseAND(F.lag(v, 1).over(along)) != 0)
     slack = F.greatest(F.lit(2.0 * MAX_SHIFT), F.col("n_grams") * (1 - MIN_VOTES))
     merged = (diagonals.where("not exact")
               .withColumn("new", F.coalesce(gap.cast("int"), F.lit(1)))

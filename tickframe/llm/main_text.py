@@ -33,35 +33,36 @@ ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form
 ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices popup promo
     related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
-#: Elements that hold the page or its article: their class and id words tell of the layout around them.
-PAGE_TAGS = frozenset("html body main article".split())
+#: Elements that hold the page, its article or a heading: their class and id words tell of the layout or the topic.
+PAGE_TAGS = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
+def _is_aside(tag: str, attributes: str) -> int:
+    """2 for an aside, 1 for what looks like one, 0 for any other element."""
     if tag in ASIDE_TAGS:
-        return True
+        return 1 if tag == "form" else 2
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values).lower()
         if name.lower() == "role" and value in ASIDE_ROLES or value == "header" and tag not in PAGE_TAGS:
-            return True
+            return 2
         if name.lower() != "role" and tag not in PAGE_TAGS and ASIDE_WORDS.intersection(re.split(r"[^a-z0-9]+", value)):
-            return True
-    return False
+            return 1
+    return 0
 
 
 class _Page:
     """The nodes of a page in opening order, with parent, own text and position of their text."""
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.aside, self.linked = ["html"], [0], [False], [False]
+        self.tags, self.parents, self.aside, self.linked = ["html"], [0], [0], [False]
         self.own, self.linked_chars = [0], [0]
         self.texts: list[tuple[int, str]] = []
         self.open = [0]
         at = 0
-        for tag in _TAG.finditer(source):
+        for tag in _TAG.finditer(source, 0, source.rfind(">") + 1):  # what is never closed is no tag
             if tag.start() < at:
                 continue  # inside a script or another raw element
             self._text(source[at:tag.start()])
@@ -75,10 +76,35 @@ class _Page:
                         end = re.compile(f"</{re.escape(name)}\\b", re.I).search(source, at)
                         at = end.start() if end else len(source)
         self._text(source[at:])
+        self._settle_asides()
+
+    def _settle_asides(self) -> None:
+        """Decide which blocks are asides, with all they hold, and leave their text uncounted.
+
+        A form, or a block whose words name an aside, is none if it goes round the page: it holds the first
+        article (or first heading, where there is none) and most of the text.  Comments come after it.
+        """
+        n = len(self.tags)
+        chars = [own - linked for own, linked in zip(self.own, self.linked_chars)]
+        surely = [x == 2 for x in self.aside]
+        for i in range(1, n):
+            surely[i] |= surely[self.parents[i]]
+        for i in range(n - 1, 0, -1):
+            chars[self.parents[i]] += 0 if surely[i] else chars[i]
+        at = next((i for name in ("article", "h1") for i in range(n) if self.tags[i] == name and not surely[i]), 0)
+        around = {at}
+        while at:
+            at = self.parents[at]
+            around.add(at)
+        for i in range(n):
+            inside = i and self.aside[self.parents[i]] and self.tags[i] != "main"
+            self.aside[i] = bool(inside or self.aside[i] == 2 or self.aside[i] and not (i in around and 2 * chars[i] > chars[0]))
+            if self.aside[i]:
+                self.own[i] = self.linked_chars[i] = 0
 
     def _text(self, text: str) -> None:
         node = self.open[-1]
-        if text and not self.aside[node]:
+        if text:
             text = html.unescape(text)
             self.texts.append((node, text))
             size = len(text) - text.count(" ")
@@ -94,7 +120,7 @@ class _Page:
         parent = self.open[-1]
         self.tags.append(name)
         self.parents.append(parent)
-        self.aside.append(_is_aside(name, attributes) or self.aside[parent] and name != "main")
+        self.aside.append(_is_aside(name, attributes))
         self.linked.append(self.linked[parent] or name == "a")
         self.own.append(0)
         self.linked_chars.append(0)

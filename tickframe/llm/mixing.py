@@ -83,14 +83,15 @@ def mix_documents(spark: SparkSession, docs: DataFrame, weights: Sequence[float]
     """The documents that the mix takes, with all their columns and ``mix_words``.
 
     ``mix_words`` is the number of words to read from the document, over the text
-    again and again; documents of which the mix takes nothing are left out.
+    again and again; documents of which the mix takes nothing are left out.  Rows that
+    repeat share what it takes of them evenly.  A column of that name is replaced.
     """
-    taken = (take_words(spark, docs, weights, max_epochs).where("taken > 0")
+    taken = (take_words(spark, docs, weights, max_epochs)
              .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"))
-             .agg(F.max("taken").alias("mix_words")))
-    same = (docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source"))
-            & (F.xxhash64(docs["text"]) == F.col("_hash")))
-    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], "mix_words")
+             .agg(F.round(F.avg("taken")).cast("long").alias("words")).where("words > 0"))
+    same = (docs["doc_id"].eqNullSafe(taken["_id"]) & docs["source"].eqNullSafe(taken["_source"])
+            & (F.xxhash64(docs["text"]) == taken["_hash"]))
+    return docs.join(taken, same).select(*[docs[c] for c in docs.columns if c != "mix_words"], taken["words"].alias("mix_words"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -203,6 +203,6 @@ def keep_first(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, max
 
     first = (_grouped(spark, docs, shingle, max_bits).groupBy("root")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key("print").alias("key"))).alias("first"))
-             .select(F.col("first.key").alias("_group_key")))
-    marked = docs.withColumn("_group_key", key(fingerprints(F.col("text"), shingle)))
-    return marked.join(first, "_group_key", "left_semi").dropDuplicates(["_group_key"]).select(*docs.columns)
+             .select("first.key"))
+    marked = docs.select(F.struct("*").alias("row"), key(fingerprints(F.col("text"), shingle)).alias("key"))
+    return marked.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

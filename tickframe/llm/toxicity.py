@@ -174,8 +174,8 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, fold
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows predicted toxic; all columns stay."""
-    return (docs.withColumn("_toxicity", _scores(spark, fit_toxicity(docs, labels)))
-            .where("_toxicity < 0.5").drop("_toxicity"))
+    return (docs.select(F.struct("*").alias("row"), _scores(spark, fit_toxicity(docs, labels)).alias("toxicity"))
+            .where("toxicity < 0.5").select("row.*"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
