@@ -55,7 +55,7 @@ class Account:
             self.lots[market] = lots
 
     def buy(self, market: str, volume: Decimal, price: float, day: dt.date) -> None:
-        self.cash -= float(volume) * price
+        self.cash = max(0.0, self.cash - float(volume) * price)  # the last digit may round past the budget
         self.lots.setdefault(market, []).append((day, volume))
 
 
