@@ -12,23 +12,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.coerce import VOLUME
+from tickframe.functions.coerce import VOLUME, text_to_double
 from tickframe.functions.timecols import time_block
 from tickframe.operators.ledger import EXACT, GROUP
 from tickframe.sources.store import stage
 
 
-def fill_prices(journal: DataFrame) -> DataFrame:
-    """Volume-weighted price of each order's fills; NULL without a fill that has a positive price and volume."""
-    detail = F.from_json("data", "trades array<struct<price:string,volume:string>>")
+def fill_totals(journal: DataFrame) -> DataFrame:
+    """``amount`` and ``filled`` volume of each order's fills, and its ``paid_fee`` (0 when missing).
+
+    Only fills with a positive price and volume count; both totals are NULL without one.
+    """
+    detail = F.from_json("data", "paid_fee string, trades array<struct<price:string,volume:string>>")
     fills = F.transform(detail["trades"], lambda t: F.struct(t["price"].try_cast("double").alias("p"),
                                                              t["volume"].try_cast("double").alias("v")))
     usable = F.filter(fills, lambda f: f["p"].between(1e-300, 1e300) & f["v"].between(1e-300, 1e300))
 
     def total(value) -> Column:
-        return F.aggregate(usable, F.lit(0.0), lambda acc, f: acc + value(f))
+        return F.when(F.size(usable) > 0, F.aggregate(usable, F.lit(0.0), lambda acc, f: acc + value(f)))
 
-    return journal.select("uuid", F.try_divide(total(lambda f: f["p"] * f["v"]), total(lambda f: f["v"])).alias("price"))
+    return journal.select("uuid", total(lambda f: f["p"] * f["v"]).alias("amount"), total(lambda f: f["v"]).alias("filled"),
+                          F.coalesce(text_to_double(detail["paid_fee"]), F.lit(0.0)).alias("paid_fee"))
+
+
+def fill_prices(journal: DataFrame) -> DataFrame:
+    """Volume-weighted price of each order's fills; NULL without a fill that has a positive price and volume."""
+    return fill_totals(journal).select("uuid", F.try_divide("amount", "filled").alias("price"))
 
 
 def volume_ranges(trades: DataFrame, prices: DataFrame, block_hours: int = 24) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tickframe.operators import indicators as ind
 from tickframe.operators.factors import daily_rank_ic, rank_ic_summary
 from tickframe.operators.signals import quantile_long_short as mark_fifths
+from tickframe.operators import vintage
 from tickframe.operators.universe import QUOTE_PREFIX
-from tickframe.plans.inputs import Inputs
+from tickframe.plans.inputs import AS_OF, Inputs
+from tickframe.sources.candles import candle_versions
 
 KEY = ["reg_date", "market"]
 
@@ -81,3 +83,9 @@ def quantile_long_short(spark: SparkSession, root: str) -> DataFrame:
     scored = ind.rsi(Inputs(spark, root).candles()).select(*KEY, F.col("RSI").alias("score"))
     return mark_fifths(scored, score="score").select(
         *KEY, "score", "q20", "q80", "is_long", "is_short")
+
+
+def picks_as_known(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """RSI picks of the past year on the candles that had arrived by each trading time, and on all of them."""
+    versions = candle_versions(Inputs(spark, root).feed("candle_feed")).where(~F.col("market").startswith(QUOTE_PREFIX))
+    return vintage.picks_as_known(versions, as_of)

@@ -128,3 +128,37 @@ m AS (SELECT market, regime AS mode FROM c
       QUALIFY row_number() OVER (PARTITION BY market ORDER BY n DESC, regime) = 1)
 SELECT reg_date, market, regime, coalesce(regime, mode) AS filled
 FROM t LEFT JOIN m USING (market)"""
+
+
+def _rsi_of(rows: str, key: str) -> str:
+    gain, loss = (rolling("avg", x, 14, key) for x in ("gain", "loss"))
+    return f"""SELECT {key}, reg_date, 100 * ({gain} / nullif({gain} + {loss}, 0)) AS rsi
+  FROM (SELECT *, coalesce(greatest(chg, 0), 0) AS gain, coalesce(greatest(-chg, 0), 0) AS loss
+        FROM (SELECT *, "close" - lag("close") OVER (PARTITION BY {key} ORDER BY reg_date) AS chg
+              FROM {rows}))"""
+
+
+# Every date's candles are picked anew from the versions that had arrived by then.
+PICKS_AS_KNOWN_SQL = f"""WITH {CANDLES_CTE},
+dates AS (SELECT CAST(DATE '2024-12-30' - CAST(k AS INTEGER) AS DATE) AS t FROM range(365) r(k)),
+arrived AS (
+  SELECT t, market, reg_date, "close" FROM dates
+  JOIN candle_versions ON reg_date <= t AND timezone('Asia/Seoul', fetched_at) < t + INTERVAL 33 HOUR
+  WHERE NOT starts_with(market, 'BTC')
+  QUALIFY row_number() OVER (PARTITION BY t, market, reg_date
+                             ORDER BY fetched_at DESC, ts DESC NULLS LAST,
+                                      "close" DESC NULLS LAST, volume DESC NULLS LAST,
+                                      high DESC NULLS LAST, low DESC NULLS LAST,
+                                      "open" DESC NULLS LAST, acc_trade_sum DESC NULLS LAST) = 1),
+k AS (SELECT reg_date, market, rsi FROM ({_rsi_of("arrived", "t, market")}) WHERE reg_date = t),
+f AS (SELECT reg_date, market, rsi FROM ({_rsi_of("candles", "market")})
+      WHERE reg_date IN (SELECT t FROM dates) AND NOT starts_with(market, 'BTC')),
+r AS (SELECT reg_date, market, k.rsi AS rsi_known, f.rsi AS rsi_final
+      FROM k FULL JOIN f USING (reg_date, market) WHERE k.rsi IS NOT NULL OR f.rsi IS NOT NULL),
+q AS (SELECT reg_date, quantile_cont(rsi_known, 0.8) AS k8, quantile_cont(rsi_known, 0.2) AS k2,
+             quantile_cont(rsi_final, 0.8) AS f8, quantile_cont(rsi_final, 0.2) AS f2
+      FROM r GROUP BY reg_date)
+SELECT reg_date, market, rsi_known, rsi_final,
+       coalesce(rsi_known >= k8, false) AS long_known, coalesce(rsi_final >= f8, false) AS long_final,
+       coalesce(rsi_known <= k2, false) AS short_known, coalesce(rsi_final <= f2, false) AS short_final
+FROM r JOIN q USING (reg_date)"""

@@ -15,6 +15,7 @@ from tickframe.sources import journal as jrn
 from tickframe.sources import quotes as qt
 from tickframe.sources.accounts import ACCOUNT_COLUMNS, load_accounts, typed_balances
 from tickframe.sources.catalog import market_catalog as catalog
+from tickframe.sources.catalog import status_history
 from tickframe.sources.market_caps import MARKET_CAP_COLUMNS
 from tickframe.sources.schemas import CANDLE_COLUMNS
 from tickframe.sources.sentiment import (SENTIMENT_COLUMNS, live_readings, load_sentiment_history, merge_readings,
@@ -358,3 +359,8 @@ def market_catalog(spark: SparkSession, root: str) -> DataFrame:
 def pair_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Every venue quote of every snapshot as a row, in payload order."""
     return qt.pair_quotes(Inputs(spark, root).feed("pair_quote_feed"))
+
+
+def market_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each market was listed, under warning or gone, so that past universes can leave it out."""
+    return status_history(Inputs(spark, root).feed("exchange_markets"))

@@ -226,3 +226,20 @@ ACCOUNT_NORMALIZE_SQL = """SELECT DISTINCT account_id, currency AS symbol, unit_
        avg_buy_price_modified, fetched_at
 FROM account_balances
 WHERE currency NOT IN ('P', 'LUNA2', 'LUNC')"""
+
+MARKET_STATUS_HISTORY_SQL = """WITH s AS (
+  SELECT market, market_warning, CAST(timezone('Asia/Seoul', fetched_at) AS DATE) AS day
+  FROM exchange_markets
+  QUALIFY row_number() OVER (PARTITION BY market, CAST(timezone('Asia/Seoul', fetched_at) AS DATE)
+                             ORDER BY fetched_at DESC, market_warning DESC NULLS LAST) = 1),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS pos FROM (SELECT DISTINCT day FROM s)),
+runs AS (SELECT market, market_warning, pos,
+                pos - row_number() OVER (PARTITION BY market, market_warning ORDER BY pos) AS run
+         FROM s JOIN days USING (day)),
+periods AS (SELECT market, market_warning, min(pos) AS a, max(pos) AS b, count(*) AS n_snapshots
+            FROM runs GROUP BY market, market_warning, run)
+SELECT p.market, p.market_warning, f.day AS valid_from, t.day AS valid_to, n_snapshots,
+       CASE WHEN t.day IS NULL THEN NULL
+            WHEN EXISTS (SELECT 1 FROM s WHERE s.market = p.market AND s.day = t.day) THEN 'status'
+            ELSE 'absent' END AS ended_by
+FROM periods p JOIN days f ON f.pos = p.a LEFT JOIN days t ON t.pos = p.b + 1"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.formats import fixed, grouped, percent
 from tickframe.functions.timecols import local_date
+from tickframe.operators import audit, risk
 from tickframe.operators import ledger as lg
 from tickframe.operators import metrics as mt
 from tickframe.operators import orders as od
@@ -194,3 +195,22 @@ def daily_performance_report(spark: SparkSession, root: str, path: str | None =
         percent(F.col("win_rate")).alias("win_rate"), "n_unpriced"))
     export_csv(report.orderBy("reg_date", "account_id"), path or run_dir(spark, "performance-report"))
     return report
+
+
+def execution_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Fees, and fills worse than the day's average price, per account, market and month."""
+    inp = Inputs(spark, root)
+    fills = realised.fill_totals(first_per_uuid(inp.feed("trade_journal")))
+    return audit.execution_costs(inp.trades(), fills, inp.candles())
+
+
+def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What changed between balance snapshots that the journalled trades do not explain."""
+    inp = Inputs(spark, root)
+    return audit.balance_reconciliation(inp.feed("account_balances"), inp.trades())
+
+
+def portfolio_risk(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """How much each account could lose in a day, from the past year's price moves."""
+    inp = Inputs(spark, root)
+    return risk.portfolio_risk(inp.accounts(), inp.candles(last=as_of), as_of)

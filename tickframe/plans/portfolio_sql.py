@@ -139,3 +139,76 @@ best AS (SELECT account_id, 1 - value / peak AS dd, peak_date, reg_date AS troug
                                     ORDER BY 1 - value / peak DESC, reg_date) = 1)
 SELECT a.account_id, coalesce(b.dd, 0.0) AS max_drawdown, b.peak_date, b.trough_date
 FROM (SELECT DISTINCT account_id FROM pv) a LEFT JOIN best b USING (account_id)"""
+
+EXECUTION_COSTS_SQL = f"""WITH {CANDLES_CTE}, {TRADES_CTE},
+stored AS (
+  SELECT uuid, CASE WHEN json_valid(data) THEN data END AS data FROM trade_journal
+  QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY update_dt, data NULLS FIRST, type NULLS FIRST,
+                                                       market NULLS FIRST, account_id NULLS FIRST) = 1),
+fills AS (
+  SELECT uuid, try_cast(json_extract_string(fill, '$.price') AS DOUBLE) AS p,
+         try_cast(json_extract_string(fill, '$.volume') AS DOUBLE) AS v
+  FROM (SELECT uuid, unnest(json_extract(data, '$.trades[*]')) AS fill FROM stored)),
+filled AS (SELECT uuid, sum(p * v) AS amount, sum(v) AS filled FROM fills WHERE p > 0 AND v > 0 GROUP BY uuid),
+orders AS (
+  SELECT t.account_id, t.market, t.type, CAST(t.created_at AS DATE) AS day, f.amount, f.filled,
+         coalesce(try_cast(json_extract_string(s.data, '$.paid_fee') AS DOUBLE), 0) AS fee,
+         CASE WHEN c.volume > 0 AND c.acc_trade_sum > 0 THEN c.acc_trade_sum / c.volume END AS average
+  FROM trades t JOIN stored s USING (uuid) JOIN filled f USING (uuid)
+  LEFT JOIN candles c ON c.market = t.market AND c.reg_date = CAST(t.created_at AS DATE)
+  WHERE t.type IN ('buy', 'sell') AND t.created_at IS NOT NULL),
+slips AS (SELECT *, CASE type WHEN 'buy' THEN 1 ELSE -1 END * (amount - filled * average) AS slip FROM orders)
+SELECT account_id, market, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS n_orders,
+       sum(amount) AS amount, sum(fee) AS fee, count(*) FILTER (WHERE average IS NULL) AS n_unpriced,
+       sum(slip) AS slippage, sum(slip) / sum(amount) FILTER (WHERE average IS NOT NULL) * 100 AS slippage_pct
+FROM slips GROUP BY ALL"""
+
+BALANCE_RECONCILIATION_SQL = f"""WITH {TRADES_CTE},
+snaps AS (SELECT account_id, fetched_at, lag(fetched_at) OVER (PARTITION BY account_id ORDER BY fetched_at) AS before
+          FROM (SELECT DISTINCT account_id, fetched_at FROM account_balances)),
+held AS (SELECT account_id, fetched_at, currency AS symbol,
+                max(try_cast(trim(balance) AS DECIMAL(28,8)) + try_cast(trim(locked) AS DECIMAL(28,8))) AS volume
+         FROM account_balances WHERE currency NOT IN ('KRW', 'P', 'LUNA2', 'LUNC') GROUP BY ALL),
+moves AS (SELECT s.account_id, s.fetched_at, substr(t.market, 5) AS symbol,
+                 sum(CASE t.type WHEN 'buy' THEN executed_volume ELSE -executed_volume END) AS net
+          FROM snaps s JOIN trades t ON t.account_id = s.account_id
+           AND t.created_at > timezone('Asia/Seoul', s.before) AND t.created_at <= timezone('Asia/Seoul', s.fetched_at)
+          WHERE t.type IN ('buy', 'sell') AND executed_volume IS NOT NULL AND starts_with(t.market, 'KRW-')
+            AND substr(t.market, 5) NOT IN ('KRW', 'P', 'LUNA2', 'LUNC')
+          GROUP BY ALL),
+keys AS (SELECT s.account_id, s.fetched_at, s.before, h.symbol FROM snaps s JOIN held h
+           ON h.account_id = s.account_id AND h.fetched_at IN (s.fetched_at, s.before) WHERE s.before IS NOT NULL
+         UNION SELECT s.account_id, s.fetched_at, s.before, symbol FROM moves JOIN snaps s USING (account_id, fetched_at)),
+r AS (SELECT k.account_id, k.fetched_at, k.symbol,
+             CASE WHEN b.symbol IS NULL THEN 0 ELSE b.volume END AS held_before,
+             CASE WHEN a.symbol IS NULL THEN 0 ELSE a.volume END AS held_after, coalesce(m.net, 0) AS net_traded
+      FROM keys k
+      LEFT JOIN held b ON b.account_id = k.account_id AND b.fetched_at = k.before AND b.symbol = k.symbol
+      LEFT JOIN held a ON a.account_id = k.account_id AND a.fetched_at = k.fetched_at AND a.symbol = k.symbol
+      LEFT JOIN moves m ON m.account_id = k.account_id AND m.fetched_at = k.fetched_at AND m.symbol = k.symbol)
+SELECT *, held_after - held_before - net_traded AS unexplained FROM r"""
+
+PORTFOLIO_RISK_SQL = f"""WITH {CANDLES_CTE}, {ACCOUNTS_CTE},
+good AS (SELECT market, reg_date, "close" FROM candles WHERE "close" > 0 AND reg_date <= DATE '2024-12-30'),
+prices AS (SELECT market, arg_max("close", reg_date) AS price FROM good GROUP BY market),
+held AS (SELECT account_id, 'KRW-' || symbol AS market, CAST(balance AS DOUBLE) AS balance
+         FROM accounts WHERE balance > 0 AND symbol <> 'KRW'),
+worth AS (SELECT account_id, market, balance * price AS worth FROM held LEFT JOIN prices USING (market)),
+ids AS (SELECT account_id, coalesce(sum(CAST(balance AS DOUBLE)) FILTER (WHERE symbol = 'KRW' AND balance > 0), 0) AS cash
+        FROM accounts GROUP BY account_id),
+totals AS (SELECT i.account_id, cash + coalesce(sum(worth), 0) AS value,
+                  count(*) FILTER (WHERE w.market IS NOT NULL AND worth IS NULL) AS n_unpriced
+           FROM ids i LEFT JOIN worth w USING (account_id) GROUP BY i.account_id, cash),
+moves AS (SELECT a.market, a.reg_date, a."close" / b."close" - 1 AS change
+          FROM good a JOIN good b ON b.market = a.market AND b.reg_date = a.reg_date - 1),
+dates AS (SELECT CAST(DATE '2024-12-30' - CAST(k AS INTEGER) AS DATE) AS reg_date FROM range(365) r(k)),
+results AS (SELECT i.account_id, d.reg_date, coalesce(sum(w.worth * m.change), 0) AS result
+            FROM ids i CROSS JOIN dates d LEFT JOIN worth w ON w.account_id = i.account_id
+            LEFT JOIN moves m ON m.market = w.market AND m.reg_date = d.reg_date
+            GROUP BY i.account_id, d.reg_date),
+cuts AS (SELECT account_id, quantile_cont(result, 0.05) AS cut, min(result) AS worst_result FROM results GROUP BY account_id)
+SELECT account_id, value, n_unpriced, -cut AS var_95,
+       (SELECT -avg(result) FROM results r WHERE r.account_id = c.account_id AND r.result <= c.cut) AS shortfall_95,
+       worst_result,
+       (SELECT min(reg_date) FROM results r WHERE r.account_id = c.account_id AND r.result = c.worst_result) AS worst_date
+FROM totals JOIN cuts c USING (account_id)"""
