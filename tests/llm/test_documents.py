@@ -102,6 +102,20 @@ def test_contamination_equals_a_scan_of_all_windows(spark, docs):
     assert Counter((r.doc_id, r.n_words, r.n_hit, r.contaminated) for r in got.collect()) == expected
 
 
+@pytest.mark.parametrize("items", [["fox"], ["in", PASSAGE], ["birds sing", "in old green trees near", PASSAGE[:60]]])
+def test_items_of_few_words_are_found_beside_long_ones(spark, docs, items):
+    frame = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.text_hash is None, r.at, r.size, r.item_id) for r in contamination.hits(docs, frame).collect()}
+    expected = set()
+    for r in _rows():
+        words = _words(r[1])
+        for item, text in enumerate(items):
+            own = _words(text)
+            for window in {tuple(own[k:k + 13]) for k in range(max(1, len(own) - 12))}:
+                expected |= {(r[0], False, k, len(window), item) for k in range(len(words)) if tuple(words[k:k + len(window)]) == window}
+    assert got == expected and got
+
+
 def test_license_phrases_and_changed_notices(spark, docs):
     got = {r.doc_id: r for r in licenses.license_labels(spark, docs).collect()}
     assert (got[16].n_base, got[16].first_word, got[16].last_word, got[16].base_labels) == (3, 0, 6, "cc-by,reserved")
@@ -167,6 +181,14 @@ def test_language_and_toxicity_learn_planted_texts(spark):
     assert toxic == {i: int(i < 300 and i % 5 == 0) for i, *_ in rows}
 
 
+def test_long_texts_give_the_same_ngrams_in_parts(monkeypatch):
+    text = " ".join(np.random.default_rng(1).choice(WORDS, 500)) + " ½ "
+    whole = np.sort(np.concatenate(list(language.gram_hashes(text))))
+    for size in (1, 2, 5, 1000):
+        monkeypatch.setattr(language, "PART_CHARS", size)
+        assert np.array_equal(np.sort(np.concatenate(list(language.gram_hashes(text)))), whole)
+
+
 def test_rare_languages_are_learnt_among_many(spark):
     # Random letters stand for the words of 70 languages; the first has most of the documents.
     rng = np.random.default_rng(7)

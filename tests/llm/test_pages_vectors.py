@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe.llm import url_filter, vectors
 from tickframe.llm.main_text import extract_text, main_text as extract_one
@@ -54,6 +55,22 @@ def test_longest_rule_decides_and_the_model_judges_the_rest(spark):
     assert [(r.host, r.path) for r in sorted(got)][5:7] == [("", "")] * 2
 
 
+def test_model_judges_hosts_it_has_not_seen(spark):
+    # Made-up addresses; none is in the training table.
+    block = ["https://www.royalcasino24.net/", "http://best-poker-room.co.uk/join", "https://adultcams.tv/live", "http://ads.clicktracker.io/p?id=3",
+             "https://getviagra.shop/buy", "http://torrentcrack.to/top", "https://quick-payday-loans.net/apply", "http://lucky-slots.eu/bonus"]
+    allow = ["https://www.bbc.co.uk/sport/3", "https://eveningherald.ie/news/12", "http://naturemuseum.ch/", "https://cityuniversity.ac.uk/research/a.html",
+             "http://openweather.info/maps", "https://docs.python-guide.dev/en/latest", "https://gardenblog.net/2024/05/roses", "http://railwayhistory.eu/"]
+    pages = spark.createDataFrame(list(enumerate(block + allow)), "page_id long, url string")
+    got = sorted(url_filter.judge_urls(pages, url_filter.fit_url_model(url_filter.labelled_urls(spark)), rules=()).collect())
+    assert [r.verdict for r in got] == ["block"] * len(block) + ["allow"] * len(allow), [(r.host, r.block_score) for r in got]
+
+
+def test_url_ngrams_are_all_substrings_of_their_sizes(spark):
+    row = spark.createDataFrame([("http://ab.c/x",)], "url string").select(url_filter._grams(url_filter.host_of(F.col("url")))).first()
+    assert sorted(row[0]) == sorted("^ab.c$"[i:i + n] for n in url_filter.GRAM_SIZES for i in range(7 - n))
+
+
 @pytest.mark.parametrize("size", [64, 1000, 5000])
 def test_code_products_round_only_when_scaled(size):
     rows = np.random.default_rng(9).uniform(0.7, 1, (50, size))

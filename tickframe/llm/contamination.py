@@ -4,11 +4,15 @@ A benchmark item is a set of windows of 13 consecutive normalised words (a
 shorter item is one window).  A window that stands in a document covers one of
 the document's fixed, non-overlapping grams of about half a window, so only
 those grams are probed against the benchmark's grams; where one hits, the exact
-windows around it are compared.  Everything is Spark SQL expressions.
+windows around it are compared.  Windows of a few words are looked up as they are,
+so a very short item does not shrink everyone's grams.  Everything is Spark SQL
+expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +51,29 @@ def hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFra
     """``doc_id``, ``text_hash``, ``at`` (first word, from 0), ``size``, ``item_id`` of every occurrence."""
     windows = benchmark_windows(benchmark, window)
     sizes = {r[0]: r[1] for r in windows.groupBy("size").count().collect()}  # at most ``window`` rows
-    if not sizes:
+    short = {s: n for s, n in sizes.items() if 2 * s <= window}
+    found = [search(docs, windows.where(F.col("size").isin(*part)), part, window)
+             for search, part in ((_short_hits, short), (_long_hits, {s: n for s, n in sizes.items() if s not in short})) if part]
+    if not found:
         return docs.select(*_document_key(), F.lit(0).alias("at"), F.lit(0).alias("size"),
                            F.lit(None).cast(benchmark.schema["item_id"].dataType).alias("item_id")).where("false")
+    return reduce(DataFrame.union, found)
+
+
+def _short_hits(docs: DataFrame, windows: DataFrame, sizes: dict[int, int], window: int) -> DataFrame:
+    """Every run of as many words as a short window has, looked up among these."""
+    def runs(size: int) -> Column:
+        starts = F.expr(f"if(size(words) >= {size}, sequence(0, size(words) - {size}), array())")
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(size).alias("size"),
+                                                      _joined(F.slice("words", i + 1, size)).alias("passage")))
+
+    return (docs.select(*_document_key(), F.split(F.rtrim(spaced_words(F.col("text"))), " ").alias("words"))
+            .select("doc_id", "text_hash", F.explode(F.flatten(F.array(*map(runs, sorted(sizes))))).alias("x")).select("doc_id", "text_hash", "x.*")
+            .join(_small(windows, sum(sizes.values())), ["size", "passage"])
+            .select("doc_id", "text_hash", "at", "size", "item_id").distinct())
+
+
+def _long_hits(docs: DataFrame, windows: DataFrame, sizes: dict[int, int], window: int) -> DataFrame:
     step, total = (min(sizes) + 1) // 2, sum(sizes.values())
     words = F.split("passage", " ")
     grams = (windows.select(F.explode(F.transform(

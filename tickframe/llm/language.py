@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.common import hash_split, read_table
+from tickframe.llm.common import hash_split, read_table, staged
 
 GRAM_SIZES = (3, 4)
 SLOT_BITS = 20
@@ -27,6 +27,10 @@ SLOT_BITS = 20
 FIT_ROWS = 5_000
 #: Languages whose bits share a long; further ones have longs of their own.
 BLOCK = 63
+#: Characters whose n-grams are hashed and looked up at once.
+PART_CHARS = 1 << 18
+#: N-grams of a language counted together before they are handed on.
+COUNTED_GRAMS = 1 << 22
 #: A language holds an n-gram if its relative frequency there is at least this share of the highest.
 MIN_SHARE = 0.25
 UNDETERMINED = "und"
@@ -35,21 +39,26 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
-def gram_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the n-grams of a text's lower-cased words, each word between spaces."""
+def gram_hashes(text: str | None) -> Iterator[np.ndarray]:
+    """Hashes of the n-grams of a text's lower-cased words, each word between spaces.
+
+    They come in parts of bounded size, so a long text takes little more than itself.
+    """
     letters = _NO_LETTERS.sub(" ", text or "").strip().lower()
     if not any(map(str.isalpha, letters)):  # fractions and the like are word characters, too
-        return np.empty(0, np.uint64)
-    codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    found = []
-    for n in GRAM_SIZES:
-        if len(codes) >= n:
-            value = np.full(len(codes) - n + 1, n, np.uint64)
-            for i in range(n):
-                value = (value ^ codes[i:len(codes) - n + 1 + i]) * _MIX[0]
-                value ^= value >> np.uint64(29)
-            found.append(value)
-    return np.concatenate(found)
+        return
+    letters = f" {letters} "
+    for start in range(0, len(letters), PART_CHARS):
+        part = letters[start:start + PART_CHARS + max(GRAM_SIZES) - 1]
+        codes = np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+        for n in GRAM_SIZES:
+            count = min(PART_CHARS, len(codes) - n + 1)  # n-grams that start in this part
+            if count > 0:
+                value = np.full(count, n, np.uint64)
+                for i in range(n):
+                    value = (value ^ codes[i:count + i]) * _MIX[0]
+                    value ^= value >> np.uint64(29)
+                yield value
 
 
 def slots_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,26 +77,37 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with most hits and its share of all languages' hits."""
-        grams = gram_hashes(text)
-        if not len(grams) or not self.languages:
+        hits, total = np.zeros(len(self.languages), np.int64), 0
+        for grams in gram_hashes(text):
+            first, second = slots_of(grams)
+            held = [block[first] & block[second] for block in self.slots]
+            hits += [np.count_nonzero(held[i // BLOCK] & np.uint64(1 << i % BLOCK)) for i in range(len(hits))]
+            total += len(grams)
+        if not total or not self.languages:
             return UNDETERMINED, 0.0
-        first, second = slots_of(grams)
-        held = [block[first] & block[second] for block in self.slots]
-        hits = np.array([np.count_nonzero(held[i // BLOCK] & np.uint64(1 << i % BLOCK)) for i in range(len(self.languages))])
-        hits = np.maximum((hits - len(grams) * self.chance) / (1 - self.chance), 0)
+        hits = np.maximum((hits - total * self.chance) / (1 - self.chance), 0)
         best = int(hits.argmax())
         return self.languages[best], float(hits[best] / hits.sum()) if hits.any() else 0.0
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(lang: str, parts: list[np.ndarray]) -> pa.RecordBatch:
+        gram, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()), pa.array(gram.view(np.int64)),
+                                           pa.array(n, pa.int64())], ["lang", "gram", "n"])
+
     for batch in batches:
-        texts: dict[str, list[np.ndarray]] = {}
+        held: dict[str, list[np.ndarray]] = {}
+        sizes: dict[str, int] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            texts.setdefault(lang, []).append(gram_hashes(text.as_py()))
-        for lang, grams in texts.items():
-            gram, n = np.unique(np.concatenate(grams), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()), pa.array(gram.view(np.int64)),
-                                              pa.array(n, pa.int64())], ["lang", "gram", "n"])
+            for grams in gram_hashes(text.as_py()):
+                held.setdefault(lang, []).append(grams)
+                sizes[lang] = sizes.get(lang, 0) + len(grams)
+                if sizes[lang] >= COUNTED_GRAMS:
+                    yield counted(lang, held.pop(lang))
+                    sizes[lang] = 0
+        for lang, parts in held.items():
+            yield counted(lang, parts)
 
 
 def _gram_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +134,8 @@ def fit_filters(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageFilter
                                    "lang string, below long")
     picked = (labelled.join(F.broadcast(limits), "lang")  # a row per language
               .where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("below")))
-    counts = (picked.select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
-              .groupBy("gram", "lang").agg(F.sum("n").alias("n")))
+    counts = staged(spark, picked.select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
+                    .groupBy("gram", "lang").agg(F.sum("n").alias("n")), "gram-counts")  # read twice, counted once
     totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
     numbers = spark.createDataFrame([(x, i, float(totals.get(x) or 1)) for i, x in enumerate(names)],
                                     "lang string, number int, total double")

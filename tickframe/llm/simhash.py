@@ -163,9 +163,8 @@ def _hex(prints):
     return F.lower(F.lpad(F.hex(prints), 16, "0"))
 
 
-def _grouped(spark: SparkSession, docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
-    """``doc_id``, ``print``, the group's ``root`` fingerprint and its smallest ``doc_id``."""
-    marked = staged(spark, docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")), "fingerprints")
+def _grouped(spark: SparkSession, marked: DataFrame, max_bits: int) -> DataFrame:
+    """``doc_id``, ``print``, the group's ``root`` fingerprint and its smallest ``doc_id``; ``marked`` is read twice."""
     groups = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     roots = near_prints(spark, groups, max_bits).select(F.col("node").alias("print"), "root")
     groups = groups.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
@@ -183,7 +182,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE
     ``max_bits`` bits, null if there is none.  Repeated rows stay repeated, equal
     fingerprints are compared once, and other columns are ignored.
     """
-    return _grouped(spark, docs, shingle, max_bits).select(
+    marked = staged(spark, docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("print")), "fingerprints")
+    return _grouped(spark, marked, max_bits).select(
         "doc_id", _hex("print").alias("fingerprint"), "component_id")
 
 
@@ -198,11 +198,10 @@ def keep_first(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, max
     Rows without a ``doc_id`` come last, and of rows that repeat both ``doc_id``
     and fingerprint any one stays.
     """
-    def key(prints):
-        return F.concat_ws("/", F.col("doc_id").cast("string"), _hex(prints))
-
-    first = (_grouped(spark, docs, shingle, max_bits).groupBy("root")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key("print").alias("key"))).alias("first"))
+    key = F.concat_ws("/", F.col("doc_id").cast("string"), _hex("print"))
+    marked = staged(spark, docs.select(F.struct("*").alias("row"), "doc_id", fingerprints(F.col("text"), shingle).alias("print")),
+                    "marked-documents")  # fingerprinted once; the groups read only ids and fingerprints
+    first = (_grouped(spark, marked.select("doc_id", "print"), max_bits).groupBy("root")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key.alias("key"))).alias("first"))
              .select("first.key"))
-    marked = docs.select(F.struct("*").alias("row"), key(fingerprints(F.col("text"), shingle)).alias("key"))
-    return marked.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return marked.withColumn("key", key).join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -27,27 +27,33 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-#: Site names that mark spam, adverts, gambling and shady sales, and names of ordinary sites.
-BLOCKED_NAMES = (
-    "cheap-pills", "free-bets", "spam-farm", "ads-track", "online-casino", "poker-bonus", "payday-loans",
-    "click-ads", "tracker-pixel", "buy-viagra", "adult-cams", "free-money", "pills-online", "bets-casino",
-    "link-farm", "cheap-replica", "win-prizes", "torrent-crack", "ad-server", "lottery-winner",
+#: Words of gambling, adult, pirate, advert, loan and medicine sites.
+BLOCKED_WORDS = (
+    "casino", "poker", "bets", "betting", "slots", "jackpot", "roulette", "lottery", "bingo", "bonus",
+    "adult", "porn", "xxx", "sex", "cams", "escort", "nude", "erotic", "hookup", "milf",
+    "torrent", "warez", "crack", "keygen", "pirate", "cheats", "serials", "nulled", "free-movies", "free-money",
+    "ads", "adserver", "tracker", "track", "pixel", "click", "popup", "banner", "spam", "link-farm",
+    "payday", "loans", "credit-fix", "get-rich", "win-prizes", "viagra", "pills", "cialis", "replica", "cheap-meds",
 )
-ALLOWED_NAMES = (
-    "news", "weather", "library", "university", "recipes", "history", "science", "gardening", "museum", "football",
-    "travel-notes", "city-council", "open-data", "health-advice", "bird-watching", "the-herald", "another-view",
-    "daily-post", "northern-star", "translation",
+#: Words of ordinary sites.
+ALLOWED_WORDS = (
+    "news", "weather", "library", "university", "recipes", "history", "science", "garden", "museum", "football",
+    "travel", "council", "data", "health", "birds", "herald", "view", "post", "star", "translation",
+    "school", "music", "film", "books", "sport", "press", "journal", "docs", "wiki", "blog",
+    "software", "maps", "bank", "hospital", "energy", "research", "art", "cooking", "forum", "times",
+    "bbc", "gov", "parliament", "railway", "church", "nature", "economy", "archive", "photo", "market",
 )
 FEATURES = 1 << 14
 GRAM_SIZES = (3, 4, 5)
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The default training table: ``url`` and ``label`` (1: block), each name on a few kinds of address."""
-    forms = ("https://www.{}.example.com/en/12", "http://{}.example.net/de/345.html", "https://blog.{}.example.org/fr/6/",
-             "http://m.{}.example.com/es/78?page=2")
-    return spark.createDataFrame([(form.format(name), label) for names, label in ((BLOCKED_NAMES, 1.0), (ALLOWED_NAMES, 0.0))
-                                  for name in names for form in forms], "url string, label double")
+    """The default training table: ``url`` and ``label`` (1: block), each word alone and beside others of its list."""
+    forms = ("https://www.{0}.com/en/12", "http://{0}-{1}.net/de/345.html", "https://{0}{1}.example.org/fr/6/", "http://m.{1}.{0}.co.uk/{1}/78?page=2",
+             "https://www.{1}{0}.info/", "https://example.com/{0}/{1}.html")
+    pairs = [(words[i], words[(i + step) % len(words)], label) for words, label in ((BLOCKED_WORDS, 1.0), (ALLOWED_WORDS, 0.0))
+             for i in range(len(words)) for step in (1, 7)]
+    return spark.createDataFrame([(form.format(a, b), label) for a, b, label in pairs for form in forms], "url string, label double")
 
 
 def host_of(url: Column) -> Column:
@@ -64,8 +70,11 @@ def path_of(url: Column) -> Column:
 def _grams(text: Column) -> Column:
     """All character n-grams of a text, its ends marked."""
     marked = F.concat(F.lit("^"), text, F.lit("$"))
-    return F.flatten(F.array(*[F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - (n - 1), F.lit(1))),
-                                           lambda i, n=n: F.substring(marked, i, F.lit(n))) for n in GRAM_SIZES]))
+
+    def of(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - (size - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(marked, i, F.lit(size)))
+    return F.flatten(F.array(*map(of, GRAM_SIZES)))
 
 
 def _features(urls: DataFrame) -> DataFrame:
