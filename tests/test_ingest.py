@@ -80,3 +80,27 @@ def test_the_newest_version_stays_whatever_the_order(spark, tmp_path, order):
         counts.append(merge_versions(spark, path, rows, ["market", "reg_date"], ["v"], ["market", "reg_date", "close"]))
     assert {(r.market, r.v, r.close) for r in spark.read.parquet(path).collect()} == {("a", 3, 5.0), ("b", 2, None)}
     assert counts == ([(2, 0), (0, 1), (0, 0)] if order[0] == 0 else [(1, 0), (1, 0), (0, 0)])
+
+
+def test_a_batch_reads_only_its_own_rows(spark):
+    inp = Inputs(spark, data_dir("odd"))
+    landed = ingest.landed_batches(inp, "candle_feed", MONTHS)
+    files = [{r[0] for r in landed.where(F.col("batch_month") == F.lit(m)).select(F.input_file_name()).distinct().collect()} for m in MONTHS]
+    assert all(files) and len(set().union(*files)) == sum(map(len, files))
+    rows = inp.feed("candle_feed").where("fetched_at >= '2023-12-31 15:00' and fetched_at < '2024-03-31 15:00'")
+    assert landed.drop("batch_month").exceptAll(rows).isEmpty() and landed.count() == rows.count()
+
+
+def test_late_rows_leave_small_months_in_one_file(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "market string, reg_date date, v int, close double"
+    days = [dt.date(2024, m, d) for m in (1, 2, 3) for d in range(1, 29)]
+
+    def merge(rows):
+        return merge_versions(spark, path, spark.createDataFrame(rows, schema), ["market", "reg_date"], ["v"], ["market", "reg_date", "close"])
+
+    assert merge([(m, day, 1, 1.0) for day in days for m in ("a", "b", None)]) == (252, 0)
+    march = set(Path(path).glob("reg_month=2024-03-01/*.parquet"))
+    assert merge([(None, days[0], 2, 2.0), ("a", days[30], 2, None), ("c", days[30], 1, 1.0), ("b", days[-1], 0, 5.0)]) == (1, 2)
+    assert [len(list(month.glob("*.parquet"))) for month in Path(path).glob("reg_month=*")] == [1, 1, 1]
+    assert set(Path(path).glob("reg_month=2024-03-01/*.parquet")) == march
+    assert spark.read.parquet(path).count() == 253

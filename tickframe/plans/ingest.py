@@ -18,7 +18,7 @@ from tickframe.sources import market_caps as caps
 from tickframe.sources import quotes as qt
 from tickframe.sources import sentiment as moods
 from tickframe.sources.schemas import CANDLE_COLUMNS
-from tickframe.sources.store import merge_versions, read_table, run_stamp
+from tickframe.sources.store import merge_versions, read_table, run_stamp, written
 
 LOG_SCHEMA = "table_name string, batch_month date, n_read bigint, n_new bigint, n_changed bigint, n_stored bigint"
 
@@ -59,15 +59,23 @@ def load_batch(spark: SparkSession, path: str, load: Load, rows: DataFrame) -> t
     return merge_versions(spark, path, load.versions(rows), load.keys, load.order, load.columns)
 
 
+def landed_batches(inp: Inputs, feed: str, months: list[dt.date] | None = None) -> DataFrame:
+    """The feed's rows kept by the Seoul month they were fetched in, so that a batch reads only its own rows."""
+    rows = inp.feed(feed).withColumn("batch_month", F.trunc(local_date("fetched_at"), "month"))
+    if months is not None:
+        rows = rows.where(F.col("batch_month").isin(months))
+    return written(rows.hint("rebalance", "batch_month"), "batch_month")
+
+
 def ingest_table(inp: Inputs, folder: str, name: str, months: list[dt.date] | None = None) -> list[tuple]:
     """Load one table's batches in order; a batch holds the rows fetched in one Seoul month."""
     load, spark = LOADS[name], inp.spark
-    month = F.trunc(local_date("fetched_at"), "month").alias("month")
-    sizes = dict(inp.feed(load.feed).groupBy(month).count().collect())  # a row per calendar month
+    landed = landed_batches(inp, load.feed, months)
+    sizes = dict(landed.groupBy("batch_month").count().collect())  # a row per calendar month
     stored = read_table(spark, f"{folder}/{name}")
     n_stored, log = stored.count() if stored is not None else 0, []
     for batch in sorted(sizes) if months is None else [m for m in months if m in sizes]:
-        rows = inp.batch(load.feed, batch)
+        rows = landed.where(F.col("batch_month") == F.lit(batch)).drop("batch_month")
         n_new, n_changed = load_batch(spark, f"{folder}/{name}", load, rows)
         if name == "venue_premium":
             load_batch(spark, f"{folder}/premium_alerts", ALERTS, rows)
