@@ -104,3 +104,20 @@ def test_late_rows_leave_small_months_in_one_file(spark, tmp_path):
     assert [len(list(month.glob("*.parquet"))) for month in Path(path).glob("reg_month=*")] == [1, 1, 1]
     assert set(Path(path).glob("reg_month=2024-03-01/*.parquet")) == march
     assert spark.read.parquet(path).count() == 253
+
+
+def test_a_merge_counts_its_rows_while_writing_them(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "t"), "market string, reg_date date, v int, close double"
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+
+    def merge(rows):
+        with monkeypatch.context() as patch:  # no pass over the rows only to count them or list their months
+            patch.setattr(type(spark.range(0)), "collect", lambda _: pytest.fail("rows were read again"))
+            return merge_versions(spark, path, spark.createDataFrame(rows, schema), ["market", "reg_date"], ["v"], ["market", "reg_date", "close"])
+
+    assert merge([]) == (0, 0) and not Path(path).exists()
+    assert merge([("a", jan, 1, 1.0), ("a", jan, 2, 2.0), (None, None, 1, None)]) == (2, 0)
+    assert merge([]) == (0, 0)
+    assert merge([("a", jan, 3, 3.0), (None, None, 2, None), ("b", feb, 1, 1.0)]) == (1, 1)
+    assert {(r.market, r.reg_date, r.v, r.close) for r in spark.read.parquet(path).collect()} == {
+        ("a", jan, 3, 3.0), (None, None, 2, None), ("b", feb, 1, 1.0)}
