@@ -15,7 +15,7 @@ from tickframe.functions.timecols import iso_to_local
 from tickframe.operators import orders as od
 from tickframe.operators.universe import candle_span, eligible_listings
 from tickframe.plans.portfolio import daily_performance_report, portfolio_value
-from tickframe.sources.quotes import premium_alerts, snapshot_premium
+from tickframe.sources.quotes import first_price, premium_alerts, snapshot_premium
 
 D = dt.date(2024, 12, 30)
 ACCTS = "account_id bigint, symbol string, unit_currency string, balance decimal(28,8), " \
@@ -124,3 +124,16 @@ def test_universe_date_bounds_reach_scan(spark, capsys):
     plan = _plan(tradable_universe(spark, data_dir("sf0.001")), capsys)
     assert "GreaterThanOrEqual(candle_date_time_kst" in plan
     assert "GreaterThanOrEqual(fetched_at" in plan
+
+
+@pytest.mark.parametrize("venue, names, first", [
+    ("upbit", [None, "upb\u0131t", "upbit ", "uPBit", "upbit"], 3), ("Kraken", ["kra", "\u212araKEN"], 1), ("\u00dcbit", ["ubit", "\u00fcBIT"], 1),
+    ("upbit", [None, "binance"], None)])
+def test_venue_names_match_in_any_case(spark, venue, names, first):
+    """Names with letters outside A-Z are made up for this test."""
+    pairs = [(name, "BTC/KRW", float(i), 1.0) for i, name in enumerate(names)]
+    rows = spark.createDataFrame([([("upbit", None, 9.0, 1.0), (venue, "BTC/USDT", 9.0, 1.0), *pairs],)],
+                                 "p array<struct<exchange_name:string,market_pair:string,price:double,volume_usd:double>>")
+    price = rows.select(first_price(F.col("p"), venue, "BTC/KRW").alias("price"))
+    assert price.first().price == first
+    assert not venue.isascii() or "lower(" not in price._jdf.queryExecution().toString()

@@ -8,6 +8,8 @@ No currency conversion is applied.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,18 @@ ALERT_PERCENT = 3.0
 PREMIUM_COLUMNS = ["reg_date", "reg_hour", "diff_per", "base_price", "local_price"]
 
 
+def _lower_for(venue: str, name: Column) -> Column:
+    """``name`` in lower case, as far as it matters for comparing it with ``venue``.
+
+    The first ``lower`` in an executor builds case tables of all Unicode characters, which
+    takes 5 to 30 CPU seconds.  Only A-Z and the Kelvin sign have an ASCII lower case.
+    """
+    return F.translate(name, ascii_uppercase + "\u212a", ascii_lowercase + "k") if venue.isascii() else F.lower(name)
+
+
 def first_price(pairs: Column, venue: str, pair: str) -> Column:
     """Price of the first entry whose venue matches ignoring case and pair exactly."""
-    hits = F.filter(pairs, lambda e: (F.lower(e["exchange_name"]) == venue.lower())
-                    & (e["market_pair"] == pair))
+    hits = F.filter(pairs, lambda e: (e["market_pair"] == pair) & (_lower_for(venue, e["exchange_name"]) == venue.lower()))
     return F.get(hits, 0).getField("price")
 
 
@@ -38,7 +48,8 @@ def snapshot_premium(quotes: DataFrame, base=(BASE_VENUE, BASE_PAIR),
     )
     diff = safe_div(F.col("local_price") - F.col("base_price"), F.col("base_price")) * 100.0
     out = out.withColumn("diff_per", diff)
-    return out.where(F.col("diff_per").isNotNull() & (F.col("base_price") != 0) & (F.col("local_price") != 0))
+    # A comparison with a missing price is no match, so this also leaves no NULL in diff_per.
+    return out.where((F.col("base_price") != 0) & (F.col("local_price") != 0))
 
 
 def venue_premiums(quotes: DataFrame, base=(BASE_VENUE, BASE_PAIR), pair: str = LOCAL_PAIR) -> DataFrame:
