@@ -120,3 +120,17 @@ def test_in_partitions_prunes_the_scan(spark):
     two = in_partitions(table, batch, ["reg_date", "b"])
     assert {(r.reg_date, r.b) for r in two.collect()} == {(d0, 0), (d0 + dt.timedelta(days=3), 0)}
     assert in_partitions(table, batch.where("v > 0"), ["reg_date"]).count() == 0
+
+
+def test_a_batch_of_quotes_updates_the_hourly_state_once(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "table", "ckpt"))
+    offer = "named_struct('exchange_name', '{}', 'market_pair', '{}', 'price', {}, 'volume_usd', 1D)"
+    for first in (0, 3, 6):  # made-up quotes: one an hour, three in a file
+        spark.range(first, first + 3, numPartitions=1).select(
+            F.col("id").alias("snapshot_id"), F.lit("btc").alias("slug"),
+            F.expr(f"array({offer.format('binance', 'BTC/USDT', '1D')}, {offer.format('upbit', 'BTC/KRW', '2D + id')})").alias("market_pairs"),
+            F.timestamp_seconds(1_699_999_200 + 3600 * F.col("id")).alias("fetched_at")).write.mode("append").parquet(landing)
+    query = jobs.stream_hourly_premium(spark, landing, table, ckpt, True, 1)
+    query.awaitTermination()
+    assert [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]] == [3, 3, 3]
+    assert sorted(r.local_price for r in spark.read.parquet(table).collect()) == [2.0 + i for i in range(9)]
