@@ -10,7 +10,10 @@ from decimal import Decimal
 
 import pytest
 
-from tickframe.operators.realised import fill_prices, realised_gains
+from tickframe.operators.realised import fill_prices, realised_gains, volume_ranges
+from tickframe.plans import portfolio
+from tickframe.plans.inputs import Inputs
+from tickframe.sources.journal import first_per_uuid
 from tickframe.sources.schemas import FEEDS
 
 TRADES = "uuid string, account_id bigint, type string, market string, executed_volume decimal(28,8), created_at timestamp_ntz"
@@ -83,3 +86,30 @@ def test_fills_without_a_usable_price_or_volume_are_skipped(spark):
             for i, x in enumerate(fills)] + [("u4", "buy", "KRW-A", None, 1, None)]
     got = fill_prices(spark.createDataFrame(rows, FEEDS["trade_journal"])).collect()
     assert [r.price for r in sorted(got)] == [17.5, 10.0, None, None, None]
+
+
+def journal(spark, folder, orders):
+    """A made-up journal of (uuid, kind, volume, price), an order a day."""
+    rows = [(uuid, kind, "KRW-A", json.dumps({"executed_volume": volume, "created_at": f"2024-01-{day:02}T09:00:00+09:00",
+                                              "trades": [{"price": price, "volume": volume}]}), 1, dt.datetime(2024, 2, 1))
+            for day, (uuid, kind, volume, price) in enumerate(orders, 1)]
+    spark.createDataFrame(rows, FEEDS["trade_journal"]).write.parquet(f"{folder}/trade_journal.parquet")
+
+
+def test_an_order_without_uuid_counts_but_has_no_price(spark, tmp_path):
+    journal(spark, tmp_path, [("a", "buy", "2", "10"), (None, "buy", "1", "20"), ("b", "sell", "4", "30"), ("b", "sell", "4", "30")])
+    row = portfolio.realised_gains(spark, str(tmp_path)).first()
+    assert (row.sold_volume, row.unmatched_volume, row.unpriced_volume, row.gain) == (4, 1, 1, 40)
+
+
+def test_trades_and_prices_share_one_read_of_the_journal(spark, tmp_path):
+    journal(spark, tmp_path, [("a", "buy", "2", "10"), ("b", "sell", "1", "30")])
+    inp = Inputs(spark, str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused before it runs
+    try:
+        ranges = volume_ranges(inp.trades(), fill_prices(first_per_uuid(inp.feed("trade_journal"))))
+        plan = ranges._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("IsNull(uuid)" not in line for line in scans) == 1

realised_gains shuffles the order journal once for trades and prices

Symptom: realised_gains wrote almost six times its input to shuffle files.
Evidence: with 365,398 journal rows (0.06 GB), the journal was scanned and shuffled twice, 118 MB each time. The join with prices dropped missing uuids on one side only, so Spark could not use one shuffle for both.
Fix: orders with a uuid are joined with their prices; the few without one, which never have a price, are added afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 777 s, shuffle 3.62 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 3320 -> 3115 s, shuffle 21.87 -> 14.72 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 3.41 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 724 -> 722 s, shuffle 3.57 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.57 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -47,8 +47,10 @@ def volume_ranges(trades: DataFrame, prices: DataFrame, block_hours: int = 24) -
     nothing: their range is shorter than ``s``.
     """
     volume = F.col("executed_volume").cast(EXACT)
-    orders = trades.where(F.col("type").isin("buy", "sell") & (F.col("executed_volume") > 0)
-                          & F.col("created_at").isNotNull()).join(prices, "uuid", "left")
+    orders = trades.where(F.col("type").isin("buy", "sell") & (F.col("executed_volume") > 0) & F.col("created_at").isNotNull())
+    # Orders without a uuid have no price.  Apart from them, trades and prices of one journal share its scan and shuffle.
+    orders = orders.where("uuid IS NOT NULL").join(prices, "uuid", "left") \
+        .unionByName(orders.where("uuid IS NULL"), allowMissingColumns=True)
     orders = orders.withColumns({"block": time_block(F.col("created_at"), block_hours), "weight": volume.cast("double")})
 
     def of(kind: str, value) -> Column:
